@@ -27,3 +27,12 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(trends, name)(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, data_dir, name, sql):
+    """The same comparison on the small tables with nulls, repeats and repeated keys."""
+    import os
+
+    root = os.path.join(data_dir, "odd")
+    assert_same_rows(getattr(trends, name)(spark, root), root, sql)
