@@ -89,6 +89,15 @@ class TableStore:
         version = 0 if current is None else current
         df.write.mode("overwrite").parquet(f"{self.version_dir(name, version)}/{_SEGMENT}={segment}")
 
+    def segment_dir(self, name: str, segment: str, version: int | None = None) -> str:
+        version = self.current_version(name) if version is None else version
+        return f"{self.version_dir(name, version)}/{_SEGMENT}={segment}"
+
+    def read_segment(self, name: str, segment: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of one segment of the current version."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.segment_dir(name, segment))
+
     def write_side_table(self, name: str, df: DataFrame) -> str:
         """Write a report table (quarantine, rejections) as a new version; returns its folder."""
         current = self.current_version(name)
