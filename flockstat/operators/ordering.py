@@ -7,8 +7,11 @@ partitions, and derive each row's position from per-partition counts:
 
 1. sort globally (range shuffle) and tag each row with its partition and its
    index inside the partition (``monotonically_increasing_id``);
-2. cut the lineage with ``checkpoint()`` so partitions and indexes stay fixed
-   if a task or executor is lost and recomputed;
+2. cut the lineage by writing the tagged rows as a Parquet table in the
+   session's shared folder, so partition ids and indexes stay fixed if a
+   task or executor is lost later (a columnar write is far cheaper than an
+   RDD checkpoint, and the ids travel as columns, whatever the read-back
+   partitioning);
 3. count rows per (partition, group) -- at most groups + partitions rows --
    and turn the counts into the number of rows of the group in earlier
    partitions with a window over that small table;
@@ -37,20 +40,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
 
     ``order`` must be a total order inside each group (end it with a unique
     column) so positions are repeatable.  Without ``by`` the positions run over
-    the whole table.  The result is materialized through ``checkpoint()`` in
-    the session's checkpoint folder.
+    the whole table.  The sorted rows are stored once in the session's shared
+    folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
-    from flockstat.session import shared_dir
+    from flockstat.session import new_workspace
 
-    shared_dir(spark)
     by = list(by)
     sort_keys = [F.asc_nulls_first(c) for c in by] + list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn(_ROWID, F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    stored_at = new_workspace(spark, "numbered")
+    ranged.write.parquet(stored_at)
+    ranged = spark.read.parquet(stored_at)
     ranged = (ranged.withColumn(_PART, F.shiftright(F.col(_ROWID), 33))
               .withColumn(_IDX, F.col(_ROWID).bitwiseAND(F.lit((1 << 33) - 1))))
     renamed = {c: f"__g{i}" for i, c in enumerate(by)}
