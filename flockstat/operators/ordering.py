@@ -18,6 +18,11 @@ partitions, and derive each row's position from per-partition counts:
 4. join those offsets back on (partition, group); a hot group is split over
    as many join keys as partitions it spans.
 
+When the caller knows that no group is larger than a fair share of one task
+(``groups_fit=True``), a plain ``row_number`` window is cheaper: one hash
+shuffle on the group, no written table.  ``fits_in_tasks`` makes that
+decision from per-group sizes.
+
 For top-k per group use ``top_k_within`` instead: Spark evaluates it with a
 ``WindowGroupLimit`` that trims each group before the shuffle.
 """
@@ -34,8 +39,20 @@ _IDX = "__idx"
 _ROWID = "__rowid"
 
 
+def fits_in_tasks(sizes: DataFrame, size: str, partitions: int) -> bool:
+    """True when the largest group holds at most half of a fair task share of all rows.
+
+    ``sizes`` has one row per group with its row count in ``size``; only the
+    maximum and the total come back to the driver.
+    """
+    row = sizes.agg(F.max(size).alias("m"), F.sum(size).alias("t")).collect()[0]
+    if row.m is None:
+        return True
+    return row.m * 2 * partitions <= max(row.t, 1)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
-                pos: str = "pos", partitions: int | None = None) -> DataFrame:
+                pos: str = "pos", partitions: int | None = None, groups_fit: bool = False) -> DataFrame:
     """Add ``pos``, the 1-based position of each row within ``by`` in ``order``.
 
     ``order`` must be a total order inside each group (end it with a unique
@@ -47,6 +64,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     from flockstat.session import new_workspace
 
     by = list(by)
+    if groups_fit and by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn(pos, F.row_number().over(w).cast("long"))
     sort_keys = [F.asc_nulls_first(c) for c in by] + list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *sort_keys)
