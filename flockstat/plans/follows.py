@@ -37,3 +37,51 @@ def apply_follows_only(spark: SparkSession, root: str, store: TableStore | None
 def apply_unfollows_only(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Apply only the unfollow commands and return the stored users snapshot."""
     return _run(spark, root, store, FO.apply_unfollows)
+
+
+def _follow_log_sql(ops: str) -> str:
+    """Reference SQL of the per-pair rule: clear pairs with an unfollow, append first follows after it."""
+    return f"""
+WITH c AS (
+  SELECT DISTINCT seq, op, actor, target FROM follow_log
+  WHERE actor IS NOT NULL AND target IS NOT NULL AND op IN ({ops})
+),
+e AS (
+  SELECT DISTINCT follower, followee FROM (
+    SELECT username AS follower, unnest(following) AS followee FROM users
+    UNION ALL SELECT unnest(followers) AS follower, username AS followee FROM users
+  ) WHERE follower IS NOT NULL AND followee IS NOT NULL
+),
+p AS (SELECT actor, target, max(seq) FILTER (WHERE op = 'unfollow') AS u FROM c GROUP BY actor, target),
+eff AS (
+  SELECT c.actor, c.target, min(c.seq) AS seq
+  FROM c JOIN p ON c.actor = p.actor AND c.target = p.target
+  WHERE c.op = 'follow' AND ((p.u IS NOT NULL AND c.seq > p.u) OR (p.u IS NULL AND NOT EXISTS (
+    SELECT 1 FROM e WHERE e.follower = c.actor AND e.followee = c.target)))
+  GROUP BY c.actor, c.target
+),
+rm AS (SELECT actor, target FROM p WHERE u IS NOT NULL),
+out_rm AS (SELECT actor AS h, list(target) AS l FROM rm GROUP BY actor),
+out_add AS (SELECT actor AS h, list(target ORDER BY seq) AS l FROM eff GROUP BY actor),
+in_rm AS (SELECT target AS h, list(actor) AS l FROM rm GROUP BY target),
+in_add AS (SELECT target AS h, list(actor ORDER BY seq) AS l FROM eff GROUP BY target),
+kept AS (
+  SELECT u.*, oa.l AS out_add, ia.l AS in_add,
+         CASE WHEN orm.l IS NULL THEN u.following
+              ELSE list_filter(u.following, lambda x: NOT coalesce(list_contains(orm.l, x), false)) END AS kf,
+         CASE WHEN irm.l IS NULL THEN u.followers
+              ELSE list_filter(u.followers, lambda x: NOT coalesce(list_contains(irm.l, x), false)) END AS kr
+  FROM users u
+  LEFT JOIN out_rm orm ON orm.h = u.username LEFT JOIN out_add oa ON oa.h = u.username
+  LEFT JOIN in_rm irm ON irm.h = u.username LEFT JOIN in_add ia ON ia.h = u.username
+)
+SELECT username, name,
+       CASE WHEN out_add IS NULL THEN kf ELSE list_concat(coalesce(kf, []), out_add) END AS following,
+       CASE WHEN in_add IS NULL THEN kr ELSE list_concat(coalesce(kr, []), in_add) END AS followers,
+       password, date
+FROM kept"""
+
+
+APPLY_FOLLOW_LOG_SQL = _follow_log_sql("'follow', 'unfollow'")
+APPLY_FOLLOWS_ONLY_SQL = _follow_log_sql("'follow'")
+APPLY_UNFOLLOWS_ONLY_SQL = _follow_log_sql("'unfollow'")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flockstat import schemas
 from flockstat.operators import accounts as A
 from flockstat.operators import loading as L
+from flockstat.plans.sqlparts import CREATED_TS
 from flockstat.session import new_workspace, use_utc
 from flockstat.sources.store import TableStore
 from flockstat.sources.tables import scan_table
@@ -156,3 +157,13 @@ SELECT v.line_id, v.username,
        CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.username IS NOT DISTINCT FROM v.username) THEN 'username-taken'
             WHEN v.line_id = f.first_line THEN 'added' ELSE 'username-taken' END AS status
 FROM v JOIN f ON f.username IS NOT DISTINCT FROM v.username"""
+
+LOAD_TWEET_FILE_SQL = _TWEET_LINES + """,
+v AS (
+  SELECT line_id, json_extract_string(j, '$.username') AS username, json_extract_string(j, '$.text') AS text,
+         json_extract_string(j, '$.created_at') AS created_at
+  FROM c WHERE valid
+)
+SELECT line_id AS tweet_id, username, CAST(NULL AS VARCHAR) AS name, text, created_at,
+       """ + CREATED_TS + """ AS created_ts
+FROM v"""

@@ -70,3 +70,12 @@ def test_golden_cases(spark):
     assert out["ann"][0] == ["bob", "bob", "ghost", "cy"] and out["cy"][1] == ["ann"]
     out = run([(1, "follow", "dee", "ghost")])
     assert out["dee"] == (["ghost"], None) and set(out) == {"ann", "bob", "cy", "dee"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", ["apply_follow_log", "apply_follows_only", "apply_unfollows_only"])
+def test_matches_reference_sql(spark, data_dir, folder, job):
+    from tests.sqlcheck import assert_same_rows
+
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(getattr(follows, job)(spark, root), root, getattr(follows, job.upper() + "_SQL"))

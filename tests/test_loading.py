@@ -73,3 +73,9 @@ def test_reload_counts_cover_every_line_and_repeat_cleanly(spark, sf001):
     assert first == second
     assert sorted(map(tuple, store.read("users").collect()), key=repr) == users_once
     assert store.read("tweets").count() == first["tweets"].written
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tweet_load_matches_reference_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(loading.load_tweet_file(spark, root), root, loading.LOAD_TWEET_FILE_SQL)
