@@ -77,20 +77,33 @@ def dangling_edges(users: DataFrame) -> DataFrame:
     return marked.where(missing.isNotNull()).select("follower", "followee", missing.alias("missing"))
 
 
+def _rows_of(users: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``users`` rows whose handle is one of the non-null values of ``keys[key]``."""
+    wanted = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("username")).distinct()
+    return users.join(wanted, "username", "left_semi")
+
+
 def is_following(pairs: DataFrame, users: DataFrame, viewer: str = "viewer", target: str = "target") -> DataFrame:
     """Add ``is_following``: some row of ``viewer`` lists ``target`` in ``following``.
 
     The followers arrays are not consulted, as the profile button does not.
+    Only the requested viewers' rows are exploded.
     """
-    edges = following_edges(users).withColumn("__edge", F.lit(True))
+    edges = following_edges(_rows_of(users, pairs, viewer)).withColumn("__edge", F.lit(True))
     joined = pairs.join(edges, (pairs[viewer] == edges["follower"]) & (pairs[target] == edges["followee"]), "left")
     return joined.select(*[pairs[c] for c in pairs.columns],
                          F.coalesce(F.col("__edge"), F.lit(False)).alias("is_following"))
 
 
 def edge_exists(pairs: DataFrame, users: DataFrame, actor: str = "actor", target: str = "target") -> DataFrame:
-    """Add ``has_edge``: either side records ``actor -> target`` (the follow and unfollow guard)."""
-    edges = follow_edges(users).select("follower", "followee", F.lit(True).alias("__edge"))
+    """Add ``has_edge``: either side records ``actor -> target`` (the follow and unfollow guard).
+
+    Only the actors' ``following`` arrays and the targets' ``followers``
+    arrays can record a requested edge, so only those rows are exploded.
+    """
+    out_side = following_edges(_rows_of(users, pairs, actor))
+    in_side = followers_edges(_rows_of(users, pairs, target))
+    edges = out_side.unionByName(in_side).distinct().withColumn("__edge", F.lit(True))
     joined = pairs.join(edges, (pairs[actor] == edges["follower"]) & (pairs[target] == edges["followee"]), "left")
     return joined.select(*[pairs[c] for c in pairs.columns],
                          F.coalesce(F.col("__edge"), F.lit(False)).alias("has_edge"))
