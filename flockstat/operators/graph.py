@@ -131,3 +131,18 @@ def followed_sets(users: DataFrame, viewers: DataFrame) -> DataFrame:
     rows = users.join(wanted, "username", "left_semi")
     return (rows.select(F.col("username").alias("viewer"), F.explode("following").alias("followee"))
             .where(F.col("followee").isNotNull()).distinct())
+
+
+def follow_counts(users: DataFrame) -> DataFrame:
+    """Per stored handle: distinct accounts it follows and distinct followers, either side counted.
+
+    Counts come from the distinct edge table with two partial aggregates;
+    handles without edges get zeros.
+    """
+    edges = follow_edges(users).select("follower", "followee")
+    out_deg = edges.groupBy(F.col("follower").alias("username")).agg(F.count(F.lit(1)).alias("following"))
+    in_deg = edges.groupBy(F.col("followee").alias("username")).agg(F.count(F.lit(1)).alias("followers"))
+    handles = users.where(F.col("username").isNotNull()).select("username").distinct()
+    return (handles.join(out_deg, "username", "left").join(in_deg, "username", "left")
+            .select("username", F.coalesce("following", F.lit(0)).alias("following"),
+                    F.coalesce("followers", F.lit(0)).alias("followers")))

@@ -210,3 +210,19 @@ def approx_top_hashtags(texts: DataFrame, k: int = 10, counters: int = 2000, tex
     best = merged.orderBy(F.desc("n"), F.asc("tag")).limit(k)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy().orderBy(F.desc("n"), F.asc("tag"))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "tag", F.col("n").alias("n_est"))
+
+
+def rising_hashtags(counts: DataFrame, slide: str = "1 minute", k: int = 10) -> DataFrame:
+    """Per window, the ``k`` tags that grew most since the window one slide earlier.
+
+    ``window_end, rank, tag, n, prev_n, delta``; ranked by delta descending,
+    then n descending, then tag.  Only tags present in the window compete.
+    """
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(duration_us(slide) / 1e6))
+    now = counts.select("window_end", "tag", "n")
+    before = now.select((F.col("window_end") + step).alias("window_end"), "tag", F.col("n").alias("prev_n"))
+    joined = (now.join(before, ["window_end", "tag"], "left")
+              .withColumn("prev_n", F.coalesce("prev_n", F.lit(0)).cast("long"))
+              .withColumn("delta", F.col("n") - F.col("prev_n")))
+    top = top_k_within(joined, [F.desc("delta"), F.desc("n"), F.asc("tag")], ["window_end"], k, pos="rank")
+    return top.select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "prev_n", "delta")

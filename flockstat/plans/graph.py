@@ -116,3 +116,15 @@ WITH j AS (
   WHERE p.kind IN ('following', 'followers')
 )
 SELECT request_id, kind, target, CAST(generate_subscripts(l, 1) AS INTEGER) AS pos, unnest(l) AS handle FROM j"""
+
+
+def follow_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Following and follower counts of every stored handle, from both arrays."""
+    return G.follow_counts(_users(spark, root))
+
+
+FOLLOW_COUNTS_SQL = _EDGES + """
+SELECT h.username,
+       (SELECT count(*) FROM edges e WHERE e.follower = h.username) AS following,
+       (SELECT count(*) FROM edges e WHERE e.followee = h.username) AS followers
+FROM (SELECT DISTINCT username FROM users WHERE username IS NOT NULL) h"""

@@ -203,3 +203,19 @@ GROUP BY CAST(created_ts AS DATE), tag QUALIFY rank <= 10"""
 
 HASHTAG_COUNTS_BY_AUTHOR_SQL = f"""WITH {TWEET_TAGS}
 SELECT username, tag, count(*) AS n FROM tweet_tags WHERE username IS NOT NULL GROUP BY ALL"""
+
+
+def rising_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Per sliding window, the ten tags that grew most since the previous minute's window."""
+    return H.rising_hashtags(sliding_hashtag_counts(spark, root), SLIDE, TOP_K)
+
+
+RISING_HASHTAGS_SQL = f"""WITH {TOPIC_TAGS}{SLIDING_COUNTS},
+d AS (
+  SELECT s.window_end, s.tag, s.n, coalesce(p.n, 0) AS prev_n, s.n - coalesce(p.n, 0) AS delta
+  FROM sliding s LEFT JOIN sliding p ON p.tag = s.tag AND p.window_end + INTERVAL 1 MINUTE = s.window_end
+)
+SELECT window_end,
+       CAST(row_number() OVER (PARTITION BY window_end ORDER BY delta DESC, n DESC, tag) AS INTEGER) AS rank,
+       tag, n, prev_n, delta
+FROM d QUALIFY rank <= 10"""

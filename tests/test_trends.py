@@ -21,6 +21,7 @@ CASES = [
     ("trending_backfill_tweets", trends.TRENDING_BACKFILL_TWEETS_SQL),
     ("daily_top_hashtags", trends.DAILY_TOP_HASHTAGS_SQL),
     ("hashtag_counts_by_author", trends.HASHTAG_COUNTS_BY_AUTHOR_SQL),
+    ("rising_hashtags", trends.RISING_HASHTAGS_SQL),
 ]
 
 
