@@ -18,10 +18,12 @@ This turns a sequential replay into grouped aggregates and joins:
 
 1. one aggregate per ``(actor, target)`` gives the last unfollow and the
    first and last follow (partial aggregation absorbs hot pairs);
-2. fresh pairs are checked against the starting edges with an anti-join;
+2. fresh pairs are checked against the starting edges, exploding only the
+   arrays of the handles they name;
 3. re-followed pairs look up their first follow after the last unfollow;
-4. per-handle change lists (removed set, appended list in ``seq`` order)
-   are joined onto the ``users`` rows and applied with array functions.
+4. removals are applied in place on rows with small drop sets, and by
+   explode / anti-join / ordered regroup on heavy rows; per-handle append
+   lists (in ``seq`` order) are concatenated onto the rows.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.operators.graph import follow_edges
+from flockstat.operators.graph import edge_exists
 
 
 def _empty_handles() -> Column:
@@ -55,9 +57,10 @@ def pair_effects(users: DataFrame, commands: DataFrame) -> tuple[DataFrame, Data
         F.max(F.when(is_follow, F.col("seq"))).alias("last_follow"))
     removed = pairs.where(F.col("last_unfollow").isNotNull()).select("actor", "target")
 
-    edges = follow_edges(users).select(F.col("follower").alias("actor"), F.col("followee").alias("target"))
-    fresh = (pairs.where(F.col("last_unfollow").isNull() & F.col("first_follow").isNotNull())
-             .join(edges, ["actor", "target"], "left_anti")
+    # Only the arrays of handles named by fresh pairs can hold their edges.
+    fresh = (edge_exists(pairs.where(F.col("last_unfollow").isNull() & F.col("first_follow").isNotNull()),
+                         users, "actor", "target")
+             .where(~F.col("has_edge"))
              .select("actor", "target", F.col("first_follow").alias("seq")))
 
     reopened_pairs = (pairs.where(F.col("last_follow") > F.col("last_unfollow"))
@@ -68,35 +71,104 @@ def pair_effects(users: DataFrame, commands: DataFrame) -> tuple[DataFrame, Data
     return removed, fresh.unionByName(reopened)
 
 
-def _side_changes(removed: DataFrame, appended: DataFrame | None, owner: str, other: str,
-                  prefix: str) -> DataFrame:
-    """Per handle ``owner``: the set of ``other`` handles to drop and the list to append."""
-    drops = removed.groupBy(F.col(owner).alias("__h")).agg(F.collect_set(other).alias(f"{prefix}_rm"))
+def _appends(appended: DataFrame | None, owner: str, other: str, name: str) -> DataFrame | None:
+    """Per handle ``owner``: the ``other`` handles to append, in ``seq`` order."""
     if appended is None:
-        return drops.withColumn(f"{prefix}_add", F.lit(None).cast("array<string>"))
-    adds = (appended.groupBy(F.col(owner).alias("__h"))
+        return None
+    return (appended.groupBy(F.col(owner).alias("__h"))
             .agg(F.array_sort(F.collect_list(F.struct("seq", other))).alias("__s"))
-            .select("__h", F.transform("__s", lambda s: s[other]).alias(f"{prefix}_add")))
-    return drops.join(adds, "__h", "full")
+            .select("__h", F.transform("__s", lambda s: s[other]).alias(name)))
 
 
-def _rewrite(arr: Column, drop: Column, add: Column) -> Column:
-    kept = F.when(drop.isNull(), arr).otherwise(
+def _without(rows: DataFrame, column: str, drops: DataFrame) -> DataFrame:
+    """``rid, <column>``: each row's array minus every copy of its handle's dropped elements.
+
+    Elements are exploded with their positions, dropped with an anti-join on
+    (handle, element) and gathered back in position order, so the cost is
+    linear in the array and drop-set sizes even for a very popular account.
+    A null array stays null; an array that loses every element becomes empty.
+    """
+    pieces = rows.select("__rid", "username", F.posexplode(column).alias("__p", "__x"))
+    kept = pieces.join(drops, (pieces["username"] == drops["__h"]) & (pieces["__x"] == drops["__y"]), "left_anti")
+    gathered = (kept.groupBy("__rid")
+                .agg(F.array_sort(F.collect_list(F.struct("__p", "__x"))).alias("__s"))
+                .select("__rid", F.transform("__s", lambda s: s["__x"]).alias("__kept")))
+    base = rows.select("__rid", column)
+    return (base.join(gathered, "__rid", "left")
+            .select("__rid", F.when(F.col(column).isNull(), F.lit(None).cast("array<string>"))
+                    .otherwise(F.coalesce("__kept", _empty_handles())).alias(column)))
+
+
+def _append(arr: Column, add: Column) -> Column:
+    return F.when(add.isNull(), arr).otherwise(F.concat(F.coalesce(arr, _empty_handles()), add))
+
+
+# Drop sets up to this many handles travel to the rows as arrays.
+SMALL_DROPS = 256
+# Largest (array size x drop-set size) cleaned inside a single row.
+ROW_WORK = 2_000_000
+
+
+def _drop_sets(drops: DataFrame, prefix: str) -> DataFrame:
+    """Per handle: the number of handles to drop and, when small, the set itself."""
+    sizes = drops.groupBy("__h").agg(F.count(F.lit(1)).alias(f"{prefix}_m"))
+    small = sizes.where(F.col(f"{prefix}_m") <= SMALL_DROPS).select("__h")
+    sets = (drops.join(small, "__h", "left_semi").groupBy("__h")
+            .agg(F.collect_set("__y").alias(f"{prefix}_rm")))
+    return sizes.join(sets, "__h", "left")
+
+
+def _filtered(arr: Column, drop: Column) -> Column:
+    return F.when(drop.isNull(), arr).otherwise(
         F.filter(arr, lambda x: ~F.coalesce(F.array_contains(drop, x), F.lit(False))))
-    return F.when(add.isNull(), kept).otherwise(F.concat(F.coalesce(kept, _empty_handles()), add))
 
 
 def apply_effects(users: DataFrame, removed: DataFrame, appended: DataFrame | None) -> DataFrame:
-    """Apply per-pair effects to every row of the affected handles; other rows pass unchanged."""
-    out_side = _side_changes(removed, appended, "actor", "target", "__out")
-    in_side = _side_changes(removed, appended, "target", "actor", "__in")
+    """Apply per-pair effects to every row of the affected handles; other rows pass unchanged.
+
+    Removals on a row are done in place with array functions while the work
+    (array size x drop-set size) is small.  Heavier rows -- a popular account
+    losing many followers at once -- are written once to the shared folder
+    with a row id (stable if a task is retried) and cleaned by ``_without``,
+    which is linear in the sizes.  Appends are concatenated per row.
+    """
+    from flockstat.session import new_workspace
+
+    spark = users.sparkSession
     cols = users.columns
-    joined = (users.join(out_side, users["username"] == out_side["__h"], "left").drop("__h")
-              .join(in_side, users["username"] == in_side["__h"], "left").drop("__h"))
-    result = (joined
-              .withColumn("following", _rewrite(F.col("following"), F.col("__out_rm"), F.col("__out_add")))
-              .withColumn("followers", _rewrite(F.col("followers"), F.col("__in_rm"), F.col("__in_add"))))
-    return result.select(*cols)
+    drop_out = removed.select(F.col("actor").alias("__h"), F.col("target").alias("__y")).distinct()
+    drop_in = removed.select(F.col("target").alias("__h"), F.col("actor").alias("__y")).distinct()
+    info = _drop_sets(drop_out, "__out").join(_drop_sets(drop_in, "__in"), "__h", "full")
+
+    marked = users.join(info, users["username"] == info["__h"], "left")
+    m_out = F.coalesce(F.col("__out_m"), F.lit(0))
+    m_in = F.coalesce(F.col("__in_m"), F.lit(0))
+    heavy = ((m_out > SMALL_DROPS) | (m_in > SMALL_DROPS)
+             | (F.coalesce(F.size("following"), F.lit(0)) * m_out > ROW_WORK)
+             | (F.coalesce(F.size("followers"), F.lit(0)) * m_in > ROW_WORK))
+    light = (marked.where(~heavy)
+             .withColumn("following", _filtered(F.col("following"), F.col("__out_rm")))
+             .withColumn("followers", _filtered(F.col("followers"), F.col("__in_rm")))
+             .select(*cols))
+
+    stored_at = new_workspace(spark, "follow-rewrite")
+    marked.where(heavy).select(*cols).withColumn("__rid", F.monotonically_increasing_id()).write.parquet(stored_at)
+    hit = spark.read.parquet(stored_at)
+    cleaned = (hit.drop("following", "followers")
+               .join(_without(hit, "following", drop_out), "__rid")
+               .join(_without(hit, "followers", drop_in), "__rid")
+               .select(*cols))
+    result = light.unionByName(cleaned)
+
+    out_add = _appends(appended, "actor", "target", "__out_add")
+    in_add = _appends(appended, "target", "actor", "__in_add")
+    if out_add is None:
+        return result
+    joined = (result.join(out_add, result["username"] == out_add["__h"], "left").drop("__h")
+              .join(in_add, result["username"] == in_add["__h"], "left").drop("__h"))
+    return (joined.withColumn("following", _append(F.col("following"), F.col("__out_add")))
+            .withColumn("followers", _append(F.col("followers"), F.col("__in_add")))
+            .select(*cols))
 
 
 def apply_follow_log(users: DataFrame, log: DataFrame) -> DataFrame:
