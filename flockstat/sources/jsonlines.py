@@ -90,3 +90,21 @@ def parse_lines(lines: DataFrame, fields: dict[str, str], line: str = "line") ->
 
 def status_is(status: str) -> Column:
     return F.col("status") == status
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Read JSON-lines files as ``line_id, line``, one row per line, ids in file order.
+
+    Lines are read as plain text (so a line holding a top-level array stays
+    one row) and numbered by (file, position) with ``number_rows``, which
+    keeps the numbering distributed and stable; the first line of the first
+    file gets id 0.
+    """
+    from flockstat.operators.ordering import number_rows
+
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__seq"))
+    numbered = number_rows(raw, [F.asc("__file"), F.asc("__block"), F.asc("__seq")], pos="__pos")
+    return numbered.select((F.col("__pos") - 1).alias("line_id"), "line")

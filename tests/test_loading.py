@@ -79,3 +79,23 @@ def test_reload_counts_cover_every_line_and_repeat_cleanly(spark, sf001):
 def test_tweet_load_matches_reference_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same_rows(loading.load_tweet_file(spark, root), root, loading.LOAD_TWEET_FILE_SQL)
+
+
+def test_json_lines_files_round_trip(spark, tmp_path):
+    from flockstat.operators import loading as L
+    from flockstat.sources.jsonlines import read_json_lines
+
+    # Made-up account lines for the test, with a repeat, a bad line and a blank line.
+    lines = ['{"username": "ann", "name": "Ann", "following": ["bob"], "followers": []}',
+             '{"username": "bob", "name": "Bob"}', "", '{"username": "ann", "name": "Second Ann"}',
+             '{not json', '[{"username": "cy"}]']
+    path = tmp_path / "users.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    read = read_json_lines(spark, str(path))
+    assert [(r.line_id, r.line) for r in read.orderBy("line_id").collect()] == list(enumerate(lines))
+    parsed = L.parsed_user_lines(read)
+    kept, taken = L.register_fresh(L.valid_accounts(parsed), NOW)
+    assert sorted(r.username for r in kept.collect()) == ["ann", "bob"]
+    assert [r.name for r in kept.collect() if r.username == "ann"] == ["Ann"]
+    assert [r.line_id for r in taken.collect()] == [3]
+    assert sorted(r.line_id for r in L.malformed(parsed).collect()) == [4, 5]
