@@ -18,6 +18,9 @@ partitions, and derive each row's position from per-partition counts:
 4. join those offsets back on (partition, group); a hot group is split over
    as many join keys as partitions it spans.
 
+A whole-table numbering of at most ``SINGLE_TASK_ROWS`` rows (counted first)
+is done by one ``row_number`` window in one task.
+
 When the caller knows that no group is larger than a fair share of one task
 (``groups_fit=True``), a plain ``row_number`` window is cheaper: one hash
 shuffle on the group, no written table.  ``fits_in_tasks`` makes that
@@ -34,6 +37,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Whole-table numberings up to this many rows run in a single task.
+SINGLE_TASK_ROWS = 1_000_000
+
 _PART = "__part"
 _IDX = "__idx"
 _ROWID = "__rowid"
@@ -67,6 +73,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     if groups_fit and by:
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(pos, F.row_number().over(w).cast("long"))
+    if not by and df.count() <= SINGLE_TASK_ROWS:
+        return df.withColumn(pos, F.row_number().over(Window.partitionBy().orderBy(*order)).cast("long"))
     sort_keys = [F.asc_nulls_first(c) for c in by] + list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *sort_keys)
