@@ -49,7 +49,7 @@ def fits_in_tasks(sizes: DataFrame, size: str, partitions: int) -> bool:
     """True when the largest group holds at most half of a fair task share of all rows.
 
     ``sizes`` has one row per group with its row count in ``size``; only the
-    maximum and the total come back to the driver.
+    maximum and the total come back to the Spark driver.
     """
     row = sizes.agg(F.max(size).alias("m"), F.sum(size).alias("t")).collect()[0]
     if row.m is None:

@@ -40,7 +40,7 @@ def apply_unfollows_only(spark: SparkSession, root: str, store: TableStore | Non
 
 
 def _follow_log_sql(ops: str) -> str:
-    """Reference SQL of the per-pair rule: clear pairs with an unfollow, append first follows after it."""
+    """The per-pair rule in SQL: clear pairs with an unfollow, append first follows after it."""
     return f"""
 WITH c AS (
   SELECT DISTINCT seq, op, actor, target FROM follow_log

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) the jobs are tested against."""
+"""Shared pieces of the SQL statements (DuckDB dialect) the jobs are tested against."""
 
 # Topic records as texts, with times as naive UTC.
 TOPIC_TEXTS = """

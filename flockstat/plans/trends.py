@@ -124,7 +124,7 @@ def approx_distinct_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return H.approx_distinct_per_day(_topic_tags(spark, root), "arrival_ts", rsd=0.01)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB), for tests.
 
 MESSAGE_TEXTS_SQL = f"WITH {TOPIC_TEXTS} SELECT * FROM topic_texts"
 

@@ -59,7 +59,7 @@ def newest_first_tweets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexical_order_tweets(spark: SparkSession, root: str) -> DataFrame:
-    """All stored tweets numbered by created_at text, descending, as the original store sorted."""
+    """All stored tweets numbered by created_at text, descending (weekday names decide first)."""
     tweets = _tweets(spark, root).select("tweet_id", "username", "created_at")
     return TL.number_tweets(tweets, "lexical").select("pos", "tweet_id", "username", "created_at")
 

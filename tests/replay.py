@@ -1,4 +1,4 @@
-"""Brute-force models used as references: commands replayed one at a time in Python."""
+"""Brute-force models: commands replayed one at a time in Python."""
 
 from __future__ import annotations
 

@@ -74,7 +74,7 @@ def test_golden_cases(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", ["apply_follow_log", "apply_follows_only", "apply_unfollows_only"])
-def test_matches_reference_sql(spark, data_dir, folder, job):
+def test_matches_sql(spark, data_dir, folder, job):
     from tests.sqlcheck import assert_same_rows
 
     root = os.path.join(data_dir, folder)

@@ -17,7 +17,7 @@ NOW = dt.datetime(2014, 11, 2, 15, 4, 5, tzinfo=dt.timezone.utc)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["malformed_user_lines", "malformed_tweet_lines", "account_registration"])
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     assert_same_rows(getattr(loading, name)(spark, root), root, getattr(loading, name.upper() + "_SQL"))
 
@@ -76,7 +76,7 @@ def test_reload_counts_cover_every_line_and_repeat_cleanly(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_tweet_load_matches_reference_sql(spark, data_dir, folder):
+def test_tweet_load_matches_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same_rows(loading.load_tweet_file(spark, root), root, loading.LOAD_TWEET_FILE_SQL)
 

@@ -1,4 +1,4 @@
-"""Trend jobs against their reference SQL on the sf0.01 tables."""
+"""Trend jobs against the SQL statement of their results, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(trends, name)(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_odd_rows_match_reference_sql(spark, data_dir, name, sql):
+def test_odd_rows_match_sql(spark, data_dir, name, sql):
     """The same comparison on the small tables with nulls, repeats and repeated keys."""
     import os
 
