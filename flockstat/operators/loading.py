@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.times import parse_created_at
 from flockstat.operators.accounts import account_defaults, first_claims
-from flockstat.sources.jsonlines import (
-    BLANK,
-    MALFORMED,
-    OK,
-    TWEET_FIELDS,
-    USER_FIELDS,
-    parse_lines,
-    status_is,
-)
+from flockstat.sources.jsonlines import MALFORMED, OK, TWEET_FIELDS, USER_FIELDS, parse_lines, status_is
 
 
 def _empty_if_null(c: str):
@@ -72,6 +64,3 @@ def line_counts(parsed: DataFrame) -> DataFrame:
     """One row of counts per status (ok, blank, malformed)."""
     return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
-
-__all__ = ["BLANK", "MALFORMED", "OK", "line_counts", "malformed", "parsed_tweet_lines", "parsed_user_lines",
-           "register_fresh", "tweets_from_lines", "valid_accounts"]
