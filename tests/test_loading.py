@@ -99,3 +99,18 @@ def test_json_lines_files_round_trip(spark, tmp_path):
     assert [r.name for r in kept.collect() if r.username == "ann"] == ["Ann"]
     assert [r.line_id for r in taken.collect()] == [3]
     assert sorted(r.line_id for r in L.malformed(parsed).collect()) == [4, 5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_account_default_fields(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    lines = scan_table(spark, root, "user_lines").select("line_id", "line").collect()
+    expected = []
+    for r in lines:
+        p = parse_line(r.line, USER_FIELDS)
+        if p["status"] == OK:
+            handle = p["username"]
+            expected.append((r.line_id, handle, ("undefined" if handle is None else handle) + "123",
+                             "November 2nd 2014, 3:04:05 pm"))
+    got = [tuple(r) for r in loading.account_default_fields(spark, root, now=NOW).collect()]
+    assert sorted(got) == sorted(expected)
