@@ -146,3 +146,16 @@ def follow_counts(users: DataFrame) -> DataFrame:
     return (handles.join(out_deg, "username", "left").join(in_deg, "username", "left")
             .select("username", F.coalesce("following", F.lit(0)).alias("following"),
                     F.coalesce("followers", F.lit(0)).alias("followers")))
+
+
+def mutual_follows(users: DataFrame) -> DataFrame:
+    """Pairs of distinct handles that follow each other (each direction on either side).
+
+    ``user_a < user_b``.  The distinct edge table is joined with itself on
+    swapped keys; an edge meets at most one reverse edge, so nothing fans out.
+    """
+    edges = follow_edges(users).select("follower", "followee")
+    back = edges.select(F.col("follower").alias("__f"), F.col("followee").alias("__t"))
+    pairs = edges.where(F.col("follower") < F.col("followee")).join(
+        back, (F.col("follower") == F.col("__t")) & (F.col("followee") == F.col("__f")), "left_semi")
+    return pairs.select(F.col("follower").alias("user_a"), F.col("followee").alias("user_b"))

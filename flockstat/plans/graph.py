@@ -128,3 +128,14 @@ SELECT h.username,
        (SELECT count(*) FROM edges e WHERE e.follower = h.username) AS following,
        (SELECT count(*) FROM edges e WHERE e.followee = h.username) AS followers
 FROM (SELECT DISTINCT username FROM users WHERE username IS NOT NULL) h"""
+
+
+def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of accounts that follow each other, recorded on either side."""
+    return G.mutual_follows(_users(spark, root))
+
+
+MUTUAL_FOLLOWS_SQL = _EDGES + """
+SELECT a.follower AS user_a, a.followee AS user_b
+FROM edges a JOIN edges b ON b.follower = a.followee AND b.followee = a.follower
+WHERE a.follower < a.followee"""
