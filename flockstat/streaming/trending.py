@@ -1,7 +1,8 @@
 """Live hashtag trends over the message topic.
 
-Tags are counted per 10-minute window sliding each minute on the message
-time, with a watermark of ``lateness``: a window is emitted once, with its
+Tags are counted per one-minute slice and the slices summed into 10-minute
+windows sliding each minute on the message time (two chained stateful
+aggregations), with a watermark of ``lateness``: a window is emitted once, with its
 final counts, when the watermark passes its end, and its state is dropped.
 Messages later than ``lateness`` would miss closed windows, so ``lateness``
 must cover the topic's delivery delays.  The watermark is set before the tag
@@ -23,11 +24,18 @@ from flockstat.operators import hashtags as H
 
 def windowed_tag_counts(messages: DataFrame, window: str = "10 minutes", slide: str = "1 minute",
                         lateness: str = "10 minutes") -> DataFrame:
-    """Streaming counts ``window_start, window_end, tag, n`` (append mode: final counts)."""
+    """Streaming counts ``window_start, window_end, tag, n`` (append mode: final counts).
+
+    Two chained stateful aggregations, as in the batch plan: tags are counted
+    per ``slide`` slice first, and each closed slice count is then added to
+    the sliding windows covering it, so an occurrence is not copied into every
+    overlapping window's state.
+    """
     texts = H.message_texts(messages).withWatermark("arrival_ts", lateness)
     tags = H.explode_hashtags(texts, keep=["arrival_ts"])
-    counts = tags.groupBy(F.window("arrival_ts", window, slide).alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("n"))
+    slices = tags.groupBy(F.window("arrival_ts", slide).alias("s"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    counts = (slices.groupBy(F.window(F.window_time("s"), window, slide).alias("w"), "tag")
+              .agg(F.sum("n").alias("n")))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
 
 
