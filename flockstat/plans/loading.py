@@ -167,3 +167,23 @@ v AS (
 SELECT line_id AS tweet_id, username, CAST(NULL AS VARCHAR) AS name, text, created_at,
        """ + CREATED_TS + """ AS created_ts
 FROM v"""
+
+
+def _checked_lines(prefix: str, table: str, checks: str) -> str:
+    return f"""
+{prefix}_l AS (SELECT line_id, line, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS s FROM {table}),
+{prefix}_p AS (SELECT *, s <> '' AS nonblank, s <> '' AND json_valid(s) AS parses FROM {prefix}_l),
+{prefix}_j AS (SELECT *, CASE WHEN parses THEN json(s) END AS j FROM {prefix}_p),
+{prefix}_c AS (SELECT *, parses AND json_type(j) = 'OBJECT' AND {checks} AS valid FROM {prefix}_j)"""
+
+
+RELOAD_SOCIAL_TABLES_SQL = "WITH " + _checked_lines("u", "user_lines", _USER_CHECKS) + "," + _checked_lines(
+    "t", "tweet_lines", _TWEET_CHECKS) + """,
+u_valid AS (SELECT line_id, json_extract_string(j, '$.username') AS username FROM u_c WHERE valid),
+u_kept AS (SELECT count(DISTINCT coalesce(username, chr(0) || 'null')) AS n FROM u_valid)
+SELECT 'users' AS table_name, (SELECT n FROM u_kept) AS written,
+       (SELECT count(*) FROM u_valid) - (SELECT n FROM u_kept) AS taken,
+       (SELECT count(*) FROM u_c WHERE nonblank AND NOT valid) AS malformed
+UNION ALL
+SELECT 'tweets', (SELECT count(*) FROM t_c WHERE valid), 0,
+       (SELECT count(*) FROM t_c WHERE nonblank AND NOT valid)"""

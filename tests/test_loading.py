@@ -114,3 +114,9 @@ def test_account_default_fields(spark, data_dir, folder):
                              "November 2nd 2014, 3:04:05 pm"))
     got = [tuple(r) for r in loading.account_default_fields(spark, root, now=NOW).collect()]
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reload_counts_match_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(loading.reload_social_tables(spark, root, now=NOW), root, loading.RELOAD_SOCIAL_TABLES_SQL)
