@@ -151,14 +151,17 @@ def apply_effects(users: DataFrame, removed: DataFrame, appended: DataFrame | No
              .withColumn("followers", _filtered(F.col("followers"), F.col("__in_rm")))
              .select(*cols))
 
-    stored_at = new_workspace(spark, "follow-rewrite")
-    marked.where(heavy).select(*cols).withColumn("__rid", F.monotonically_increasing_id()).write.parquet(stored_at)
-    hit = spark.read.parquet(stored_at)
-    cleaned = (hit.drop("following", "followers")
-               .join(_without(hit, "following", drop_out), "__rid")
-               .join(_without(hit, "followers", drop_in), "__rid")
-               .select(*cols))
-    result = light.unionByName(cleaned)
+    result = light
+    heavy_rows = marked.where(heavy).select(*cols)
+    if not heavy_rows.isEmpty():
+        stored_at = new_workspace(spark, "follow-rewrite")
+        heavy_rows.withColumn("__rid", F.monotonically_increasing_id()).write.parquet(stored_at)
+        hit = spark.read.parquet(stored_at)
+        cleaned = (hit.drop("following", "followers")
+                   .join(_without(hit, "following", drop_out), "__rid")
+                   .join(_without(hit, "followers", drop_in), "__rid")
+                   .select(*cols))
+        result = light.unionByName(cleaned)
 
     out_add = _appends(appended, "actor", "target", "__out_add")
     in_add = _appends(appended, "target", "actor", "__in_add")
