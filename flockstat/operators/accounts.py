@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from flockstat.functions.digest import salted_digest, verify_digest
 from flockstat.functions.times import signup_date_text
 
+# Sign-in outcomes, worded as the sign-in page shows them.
 STATUS_OK = "OK"
 STATUS_UNKNOWN = "Username not found!"
 STATUS_BAD_PASSWORD = "Invalid password!"
+# Registration outcomes of a candidate account.
 ADDED = "added"
 TAKEN = "username-taken"
 

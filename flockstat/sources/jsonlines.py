@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Status of a line after parsing.
 OK = "ok"
 BLANK = "blank"
 MALFORMED = "malformed"
 
+# Fields of each bulk file and their kind: a string, or an array of strings.
 USER_FIELDS = {"username": "string", "name": "string", "followers": "strings", "following": "strings"}
 TWEET_FIELDS = {"created_at": "string", "text": "string", "username": "string"}
 
