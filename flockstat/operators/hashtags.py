@@ -205,6 +205,9 @@ def approx_top_hashtags(texts: DataFrame, k: int = 10, counters: int = 2000, tex
     ``c - N/(counters+1) <= n_est <= c`` for N tag occurrences.  Only
     ``counters`` rows per partition are shuffled, however many tags exist.
     """
+    from flockstat.session import ship_package
+
+    ship_package(texts.sparkSession)
     summaries = texts.select(F.col(text).alias("text")).mapInPandas(_partition_summaries(counters), _SUMMARY)
     merged = summaries.groupBy("tag").agg(F.sum("n").alias("n"))
     best = merged.orderBy(F.desc("n"), F.asc("tag")).limit(k)

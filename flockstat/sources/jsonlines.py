@@ -86,6 +86,9 @@ def line_parser(fields: dict[str, str]):
 
 def parse_lines(lines: DataFrame, fields: dict[str, str], line: str = "line") -> DataFrame:
     """Add ``status`` (ok, blank, malformed) and the parsed fields to each line row."""
+    from flockstat.session import ship_package
+
+    ship_package(lines.sparkSession)
     parsed = lines.withColumn("__parsed", line_parser(fields)(F.col(line)))
     return parsed.select(*lines.columns, *[F.col(f"__parsed.{n}").alias(n) for n in ["status", *fields]])
 
