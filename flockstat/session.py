@@ -43,24 +43,27 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local session without that
-    setting gets a fresh temporary folder; on a cluster the setting is required,
-    because a machine-local folder is not visible to other executors.
+    Taken from ``spark.checkpoint.dir``, or else from the context's own
+    checkpoint folder.  Only a local session with neither gets a fresh temporary
+    folder; on a cluster one of them is required, because a machine-local folder
+    is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
         root = tempfile.mkdtemp(prefix="flockstat-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if current is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -69,7 +72,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/flockstat/{label}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -83,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
