@@ -14,7 +14,7 @@ import re
 from array import array
 
 #: Words remembered per worker; when the memo is full it starts anew.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_500_000
 
 #: White space to Python but not to the tokenizers' patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
