@@ -21,8 +21,8 @@ This turns a sequential replay into grouped aggregates and joins:
 2. fresh pairs are checked against the starting edges, exploding only the
    arrays of the handles they name;
 3. re-followed pairs look up their first follow after the last unfollow;
-4. removals are applied in place on rows with small drop sets, and by
-   explode / anti-join / ordered regroup on heavy rows; per-handle append
+4. removals explode the arrays of the rows they touch, anti-join and regroup
+   them in order; per-handle append
    lists (in ``seq`` order) are concatenated onto the rows.
 """
 
@@ -103,34 +103,12 @@ def _append(arr: Column, add: Column) -> Column:
     return F.when(add.isNull(), arr).otherwise(F.concat(F.coalesce(arr, _empty_handles()), add))
 
 
-# Drop sets up to this many handles travel to the rows as arrays.
-SMALL_DROPS = 256
-# Largest (array size x drop-set size) cleaned inside a single row.
-ROW_WORK = 2_000_000
-
-
-def _drop_sets(drops: DataFrame, prefix: str) -> DataFrame:
-    """Per handle: the number of handles to drop and, when small, the set itself."""
-    sizes = drops.groupBy("__h").agg(F.count(F.lit(1)).alias(f"{prefix}_m"))
-    small = sizes.where(F.col(f"{prefix}_m") <= SMALL_DROPS).select("__h")
-    sets = (drops.join(small, "__h", "left_semi").groupBy("__h")
-            .agg(F.collect_set("__y").alias(f"{prefix}_rm")))
-    return sizes.join(sets, "__h", "left")
-
-
-def _filtered(arr: Column, drop: Column) -> Column:
-    return F.when(drop.isNull(), arr).otherwise(
-        F.filter(arr, lambda x: ~F.coalesce(F.array_contains(drop, x), F.lit(False))))
-
-
 def apply_effects(users: DataFrame, removed: DataFrame, appended: DataFrame | None) -> DataFrame:
     """Apply per-pair effects to every row of the affected handles; other rows pass unchanged.
 
-    Removals on a row are done in place with array functions while the work
-    (array size x drop-set size) is small.  Heavier rows -- a popular account
-    losing many followers at once -- are written once to the shared folder
-    with a row id (stable if a task is retried) and cleaned by ``_without``,
-    which is linear in the sizes.  Appends are concatenated per row.
+    Rows that lose handles are written once to the shared folder with a row id (stable if a
+    task is retried) and cleaned by ``_without``, which is linear in the sizes of arrays and
+    removals.  Appends are concatenated per row.
     """
     from flockstat.session import new_workspace
 
@@ -138,30 +116,18 @@ def apply_effects(users: DataFrame, removed: DataFrame, appended: DataFrame | No
     cols = users.columns
     drop_out = removed.select(F.col("actor").alias("__h"), F.col("target").alias("__y")).distinct()
     drop_in = removed.select(F.col("target").alias("__h"), F.col("actor").alias("__y")).distinct()
-    info = _drop_sets(drop_out, "__out").join(_drop_sets(drop_in, "__in"), "__h", "full")
-
-    marked = users.join(info, users["username"] == info["__h"], "left")
-    m_out = F.coalesce(F.col("__out_m"), F.lit(0))
-    m_in = F.coalesce(F.col("__in_m"), F.lit(0))
-    heavy = ((m_out > SMALL_DROPS) | (m_in > SMALL_DROPS)
-             | (F.coalesce(F.size("following"), F.lit(0)) * m_out > ROW_WORK)
-             | (F.coalesce(F.size("followers"), F.lit(0)) * m_in > ROW_WORK))
-    light = (marked.where(~heavy)
-             .withColumn("following", _filtered(F.col("following"), F.col("__out_rm")))
-             .withColumn("followers", _filtered(F.col("followers"), F.col("__in_rm")))
-             .select(*cols))
-
-    result = light
-    heavy_rows = marked.where(heavy).select(*cols)
-    if not heavy_rows.isEmpty():
-        stored_at = new_workspace(spark, "follow-rewrite")
-        heavy_rows.withColumn("__rid", F.monotonically_increasing_id()).write.parquet(stored_at)
-        hit = spark.read.parquet(stored_at)
-        cleaned = (hit.drop("following", "followers")
-                   .join(_without(hit, "following", drop_out), "__rid")
-                   .join(_without(hit, "followers", drop_in), "__rid")
-                   .select(*cols))
-        result = light.unionByName(cleaned)
+    touched = drop_out.select("__h").union(drop_in.select("__h")).distinct()
+
+    stored_at = new_workspace(spark, "follow-rewrite")
+    (users.join(touched, users["username"] == touched["__h"], "left")
+     .select(*cols, F.col("__h").isNotNull().alias("__hit"), F.monotonically_increasing_id().alias("__rid")).write.parquet(stored_at))
+    rows = spark.read.parquet(stored_at)
+    hit = rows.where("__hit")
+    cleaned = (hit.drop("following", "followers")
+               .join(_without(hit, "following", drop_out), "__rid")
+               .join(_without(hit, "followers", drop_in), "__rid")
+               .select(*cols))
+    result = rows.where("NOT __hit").select(*cols).unionByName(cleaned)
 
     out_add = _appends(appended, "actor", "target", "__out_add")
     in_add = _appends(appended, "target", "actor", "__in_add")

@@ -1,30 +1,10 @@
-"""Numbering rows in a total order, over a whole table or within groups.
-
-``row_number`` over a window puts a whole group (or, without groups, the whole
-table) into one task.  For unlimited orderings we instead range-partition the
-rows on ``group + order`` keys, so a very large group is spread over many
-partitions, and derive each row's position from per-partition counts:
-
-1. sort globally (range shuffle) and tag each row with its partition and its
-   index inside the partition (``monotonically_increasing_id``);
-2. cut the lineage by writing the tagged rows as a Parquet table in the
-   session's shared folder, so partition ids and indexes stay fixed if a
-   task or executor is lost later (a columnar write is far cheaper than an
-   RDD checkpoint, and the ids travel as columns, whatever the read-back
-   partitioning);
-3. count rows per (partition, group) -- at most groups + partitions rows --
-   and turn the counts into the number of rows of the group in earlier
-   partitions with a window over that small table;
-4. join those offsets back on (partition, group); a hot group is split over
-   as many join keys as partitions it spans.
-
-A whole-table numbering of at most ``SINGLE_TASK_ROWS`` rows (counted first)
-is done by one ``row_number`` window in one task.
-
-When the caller knows that no group is larger than a fair share of one task
-(``groups_fit=True``), a plain ``row_number`` window is cheaper: one hash
-shuffle on the group, no written table.  ``fits_in_tasks`` makes that
-decision from per-group sizes.
+"""Positions in a total order, without sorting any group in one task.
+
+* ``number_in_buckets`` cuts every group along a coarse form of its order (an hour, a text
+  prefix).  Bucket sizes give the position before each bucket, and only rows of one bucket
+  are sorted together.  It is one plan for any size and writes nothing.
+* ``number_rows`` serves orders without such a coarse form: rows are range-partitioned,
+  stored once and numbered from the row counts of the partitions.
 
 For top-k per group use ``top_k_within`` instead: Spark evaluates it with a
 ``WindowGroupLimit`` that trims each group before the shuffle.
@@ -37,28 +17,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Whole-table numberings up to this many rows run in a single task.
-SINGLE_TASK_ROWS = 1_000_000
-
 _PART = "__part"
 _IDX = "__idx"
 _ROWID = "__rowid"
 
 
-def fits_in_tasks(sizes: DataFrame, size: str, partitions: int) -> bool:
-    """True when the largest group holds at most half of a fair task share of all rows.
+def number_in_buckets(df: DataFrame, order: Sequence[Column], bucket: str, by: Sequence[str] = (),
+                      sizes: DataFrame | None = None, pos: str = "pos") -> DataFrame:
+    """Add ``pos``, the 1-based position of each row within ``by`` in ``order``.
 
-    ``sizes`` has one row per group with its row count in ``size``; only the
-    maximum and the total come back to the Spark driver.
+    Column ``bucket`` must fall, or stay, from each row to the next in ``order``; it is
+    dropped.  ``sizes`` may give the rows per ``by`` and ``bucket`` in column ``n`` when they
+    are cheaper to get than by counting ``df``.
     """
-    row = sizes.agg(F.max(size).alias("m"), F.sum(size).alias("t")).collect()[0]
-    if row.m is None:
-        return True
-    return row.m * 2 * partitions <= max(row.t, 1)
+    by = list(by)
+    if sizes is None:
+        sizes = df.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*by).orderBy(F.desc(bucket)).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*[F.col(c).alias(f"__{c}") for c in [*by, bucket]], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    inside = df.withColumn(pos, F.row_number().over(Window.partitionBy(*by, bucket).orderBy(*order)))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in [*by, bucket]]
+    return (inside.join(before, same).withColumn(pos, F.col(pos) + F.col("__before"))
+            .drop(bucket, "__before", *[f"__{c}" for c in [*by, bucket]]))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
-                pos: str = "pos", partitions: int | None = None, groups_fit: bool = False) -> DataFrame:
+                pos: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``pos``, the 1-based position of each row within ``by`` in ``order``.
 
     ``order`` must be a total order inside each group (end it with a unique
@@ -70,11 +54,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     from flockstat.session import new_workspace
 
     by = list(by)
-    if groups_fit and by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumn(pos, F.row_number().over(w).cast("long"))
-    if not by and df.count() <= SINGLE_TASK_ROWS:
-        return df.withColumn(pos, F.row_number().over(Window.partitionBy().orderBy(*order)).cast("long"))
     sort_keys = [F.asc_nulls_first(c) for c in by] + list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *sort_keys)

@@ -59,8 +59,9 @@ def parse_line(line: str | None, fields: dict[str, str]) -> dict:
     if line is None or not line.strip(_SPACE):
         return {"status": BLANK, **empty}
     try:
-        obj = json.loads(line.strip(_SPACE), parse_constant=_reject_constant)
-    except ValueError:
+        # No field is a number, so numbers of any length are accepted and their value ignored.
+        obj = json.loads(line.strip(_SPACE), parse_constant=_reject_constant, parse_int=len)
+    except (ValueError, RecursionError):  # nested too deeply to read
         return {"status": MALFORMED, **empty}
     if not isinstance(obj, dict) or not all(_check(obj.get(n), k) for n, k in fields.items()):
         return {"status": MALFORMED, **empty}

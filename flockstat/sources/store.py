@@ -8,6 +8,8 @@ Layout: ``<root>/<table>/v=<version>/seg=<segment>/part-*.parquet``.
   the caller (for example a micro-batch id), so writing the same segment again
   replaces exactly that segment: appends are idempotent.
 * ``read`` opens the highest version with all its segments.
+* A segment exists once Spark has put ``_SUCCESS`` beside its files, and a version once it
+  has a segment.  So a write that is under way or has failed is never read.
 
 Listing uses the Hadoop file system of the path, so the root can be any
 shared file system a cluster uses.
@@ -45,9 +47,25 @@ class TableStore:
         found = []
         for child in self._children(self.table_dir(name)):
             if child.startswith(_VERSION) and child[len(_VERSION):].isdigit():
-                found.append(int(child[len(_VERSION):]))
+                version = int(child[len(_VERSION):])
+                if self._segments(name, version):
+                    found.append(version)
         return sorted(found)
 
+    def _segments(self, name: str, version: int) -> list[str]:
+        """Folders of the version's completely written segments."""
+        folders = [f"{self.version_dir(name, version)}/{child}" for child in self._children(self.version_dir(name, version))]
+        return [folder for folder in folders if self._exists(f"{folder}/_SUCCESS")]
+
+    def _exists(self, path: str) -> bool:
+        jpath, fs = self._fs(path)
+        return fs.exists(jpath)
+
+    def _next_version(self, name: str) -> int:
+        """A version number above all that were ever begun."""
+        begun = [int(child[len(_VERSION):]) for child in self._children(self.table_dir(name)) if child[len(_VERSION):].isdigit()]
+        return max(begun, default=-1) + 1
+
     def version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/{_VERSION}{version:010d}"
 
@@ -64,7 +82,7 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(StructType(schema.fields + [
                 f for f in [_segment_field()] if f.name not in schema.fieldNames()]))
-        return reader.parquet(path).drop(_SEGMENT)
+        return reader.parquet(*self._segments(name, version)).drop(_SEGMENT)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         version = self.current_version(name)
@@ -80,8 +98,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a new version of ``name`` and return the stored rows."""
-        current = self.current_version(name)
-        return self.write_version(name, 0 if current is None else current + 1, df)
+        return self.write_version(name, self._next_version(name), df)
 
     def append(self, name: str, df: DataFrame, segment: str) -> None:
         """Add (or re-write) segment ``segment`` of the current version of ``name``."""
@@ -100,9 +117,7 @@ class TableStore:
 
     def write_side_table(self, name: str, df: DataFrame) -> str:
         """Write a report table (quarantine, rejections) as a new version; returns its folder."""
-        current = self.current_version(name)
-        version = 0 if current is None else current + 1
-        path = f"{self.version_dir(name, version)}/{_SEGMENT}=base"
+        path = f"{self.version_dir(name, self._next_version(name))}/{_SEGMENT}=base"
         df.write.mode("overwrite").parquet(path)
         return path
 

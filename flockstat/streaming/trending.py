@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flockstat.operators import hashtags as H
 
 
-def windowed_tag_counts(messages: DataFrame, window: str = "10 minutes", slide: str = "1 minute",
-                        lateness: str = "10 minutes") -> DataFrame:
+def windowed_tag_counts(messages: DataFrame, window: str = "10 minutes", slide: str = "1 minute", *,
+                        lateness: str) -> DataFrame:
     """Streaming counts ``window_start, window_end, tag, n`` (append mode: final counts).
 
     Two chained stateful aggregations, as in the batch plan: tags are counted
@@ -42,27 +42,28 @@ def windowed_tag_counts(messages: DataFrame, window: str = "10 minutes", slide:
 def _write_report(spark: SparkSession, top: DataFrame, report_dir: str | None, console: bool) -> None:
     if report_dir is None and not console:
         return
-    latest = H.render_trend_report(top).orderBy(F.desc("window_end")).limit(1)
-    row = latest.collect()[0]
+    latest = None
+    for row in H.render_trend_report(top).orderBy("window_end").toLocalIterator():
+        latest = row.report
+        if console:
+            print(latest)
     if report_dir is not None:
         # The text writer ends the row with a newline, as the report file has one more.
-        spark.createDataFrame([(row.report,)], "value string").coalesce(1).write.mode("overwrite").text(report_dir)
-    if console:
-        print(row.report)
+        spark.createDataFrame([(latest,)], "value string").coalesce(1).write.mode("overwrite").text(report_dir)
 
 
 def start_trending(messages: DataFrame, out_dir: str, checkpoint: str, report_dir: str | None = None,
-                   k: int = 10, window: str = "10 minutes", slide: str = "1 minute",
-                   lateness: str = "10 minutes", trigger: dict | None = None,
+                   k: int = 10, window: str = "10 minutes", slide: str = "1 minute", *,
+                   lateness: str, trigger: dict | None = None,
                    console: bool = True) -> StreamingQuery:
     """Start the live top-k job.
 
     Each micro-batch that closes windows writes their ranked rows to
     ``out_dir/batch=<id>`` (replaced if the batch is replayed after a
-    restart), replaces the report file with the latest closed window's report
-    and prints it.  A batch that closes no window changes nothing.
+    restart), prints the report of every closed window in order and leaves the latest in
+    the report file.  A batch that closes no window changes nothing.
     """
-    counts = windowed_tag_counts(messages, window, slide, lateness)
+    counts = windowed_tag_counts(messages, window, slide, lateness=lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         top = H.top_hashtags(batch.select("window_end", "tag", "n"), k, by=["window_end"]).persist()
@@ -80,10 +81,10 @@ def start_trending(messages: DataFrame, out_dir: str, checkpoint: str, report_di
 
 
 def start_window_counts(messages: DataFrame, out_dir: str, checkpoint: str, window: str = "10 minutes",
-                        slide: str = "1 minute", lateness: str = "10 minutes",
+                        slide: str = "1 minute", *, lateness: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Stream final per-window tag counts into a Parquet table (exactly-once file sink)."""
-    counts = windowed_tag_counts(messages, window, slide, lateness)
+    counts = windowed_tag_counts(messages, window, slide, lateness=lateness)
     return (counts.writeStream.outputMode("append").format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())

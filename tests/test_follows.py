@@ -79,15 +79,3 @@ def test_matches_sql(spark, data_dir, folder, job):
 
     root = os.path.join(data_dir, folder)
     assert_same_rows(getattr(follows, job)(spark, root), root, getattr(follows, job.upper() + "_SQL"))
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_heavy_row_path_matches_replay(spark, data_dir, folder, monkeypatch):
-    """With the thresholds at zero every losing row takes the explode / anti-join path."""
-    monkeypatch.setattr(FO, "SMALL_DROPS", 0)
-    monkeypatch.setattr(FO, "ROW_WORK", 0)
-    root = os.path.join(data_dir, folder)
-    users = scan_table(spark, root, "users")
-    log = scan_table(spark, root, "follow_log")
-    got = _rows(FO.apply_follow_log(users, log))
-    assert _tuples(got) == _tuples(_expected(spark, root, ("follow", "unfollow")))

@@ -33,6 +33,10 @@ def test_line_rules():
     assert parse_line('{"following": "a,b"}', fields)["status"] == MALFORMED
     assert parse_line('{"following": ["a", 1]}', fields)["status"] == MALFORMED
     assert parse_line('{"x": NaN}', fields)["status"] == MALFORMED
+    # Made-up extremes: nesting no parser reads, and a number longer than Python converts.
+    assert parse_line("[" * 200_000, fields)["status"] == MALFORMED
+    assert parse_line('{"username": "a", "x": ' + "9" * 5000 + "}", fields)["username"] == "a"
+    assert parse_line('{"username": ' + "9" * 5000 + "}", fields)["status"] == MALFORMED
     ok = parse_line(' {"username": "\\u00e9", "bio": {"a": 1}, "followers": null}\r\n', fields)
     assert ok == {"status": OK, "username": "é", "name": None, "followers": None, "following": None}
 

@@ -26,21 +26,22 @@ def _expected(rows):
     return out
 
 
-def test_hot_group_positions(spark, monkeypatch):
+def test_hot_group_positions(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v int, id long")
-    sizes = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    assert not ordering.fits_in_tasks(sizes, "n", 8)
     got = ordering.number_rows(df, [F.desc("v"), F.desc("id")], by=["g"], partitions=8)
     assert {r.id: r.pos for r in got.collect()} == _expected(rows)
+    coarse = df.withColumn("tens", F.floor(F.col("v") / 10))
+    got = ordering.number_in_buckets(coarse, [F.desc("v"), F.desc("id")], "tens", by=["g"])
+    assert got.columns == ["g", "v", "id", "pos"]
+    assert {r.id: r.pos for r in got.collect()} == _expected(rows)
 
 
-def test_whole_table_positions_both_paths(spark, monkeypatch):
+def test_whole_table_positions(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v int, id long")
     want = {i: p for p, (_, _, i) in enumerate(sorted(rows, key=lambda t: (-t[1], -t[2])), start=1)}
-    small = ordering.number_rows(df, [F.desc("v"), F.desc("id")])
-    assert {r.id: r.pos for r in small.collect()} == want
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
     spread = ordering.number_rows(df, [F.desc("v"), F.desc("id")], partitions=8)
     assert {r.id: r.pos for r in spread.collect()} == want
+    bucketed = ordering.number_in_buckets(df.withColumn("b", F.col("v")), [F.desc("v"), F.desc("id")], "b")
+    assert {r.id: r.pos for r in bucketed.collect()} == want
