@@ -18,6 +18,11 @@ MEMO_WORDS = 1_500_000
 
 #: White space to Python but not to the tokenizers' patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+_PUNCTUATION = ".,;:!?#$%&*|"
+
+#: How byte-level vocabularies write a space.
+_SPACE_LETTER = "\u0120"
+
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -52,12 +57,33 @@ class WordEncoder:
         if len(self.memo) + len(fresh) > self.memo_words:
             self.memo = {}
             fresh = set().union(*pieces)
-        words = list(fresh)
-        for start in range(0, len(words), 20_000):
-            some = words[start:start + 20_000]
+        self._remember(fresh)
+        return [b"".join(map(self.memo.__getitem__, some)) for some in pieces]
+
+    def _remember(self, words: set[str]) -> None:
+        """Encode new words; punctuation after a letter is always a token of its own."""
+        joined, parts = [], set()
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if stem != word and stem[-1:].isalpha():
+                joined.append((word, stem, word[len(stem):]))
+                parts.update(joined[-1][1:])
+            else:
+                parts.add(word)
+        rest = []
+        for word in parts.difference(self.memo):
+            bare = word.removeprefix(" ") if self.keeps_spaces else word.lower()
+            if bare.isascii() and bare.isalpha():  # one run of letters: only the model has work to do
+                spelt = bare if bare == word or not self.keeps_spaces else _SPACE_LETTER + bare
+                self.memo[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelt)]).tobytes()
+            else:
+                rest.append(word)
+        for start in range(0, len(rest), 20_000):
+            some = rest[start:start + 20_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.memo[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.memo.__getitem__, some)) for some in pieces]
+        for word, stem, marks in joined:
+            self.memo[word] = self.memo[stem] + self.memo[marks]
 
     @staticmethod
     def _cut_at_spaces(text: str) -> list[str]:

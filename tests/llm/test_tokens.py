@@ -12,7 +12,8 @@ from flockstat.llm import packing, token_files
 from flockstat.llm.tokens import WordEncoder, read_vocabulary, tokenizer_file
 
 ODD_TEXTS = ["", " ", "a", "  two  spaces ", "tab\tand\nnew\n\nlines\r\n", "it's 12,345 o'clock", "é a b  x",
-             "\x1c a\x1cb \x1f", "word\n", "\nword", "naïve ΣΑΣ. Σ", "日本語 テキスト", "x" * 5000, "a\x00b \x00", "end <|endoftext|> end"]
+             "\x1c a\x1cb \x1f", "word\n", "\nword", "naïve ΣΑΣ. Σ", "日本語 テキスト", "x" * 5000, "a\x00b \x00", "end <|endoftext|> end",
+             "The cat, sat. Well!! no?! don't. a.b, É, x9. Ab*** \n|", "Under_score, (brackets).", "a'. 's. it's, 'S"]
 
 
 def plain(vocabulary, texts):
@@ -29,7 +30,7 @@ def test_memo_gives_the_ids_of_the_whole_text(name):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.text(alphabet=" \n\tab'sé.1́\xa0\x1d", max_size=30))
+@given(st.text(alphabet=" \n\tab'sé.,A!1́\xa0\x1d", max_size=30))
 def test_memo_on_any_mix_of_space_and_words(text):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         own = ENCODERS.setdefault(name, WordEncoder(read_vocabulary(tokenizer_file(name))))
