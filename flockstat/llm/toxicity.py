@@ -89,21 +89,29 @@ class ExampleIndex:
         if not query:
             return []
         limit = sum(weight * self.most[term] for term, weight in query.items())
-        best: list[tuple[float, int, float]] = []
+        least, top = 1e-9, np.zeros(0)
+        cosines, places = [], []
         for block in np.argsort(-limit, kind="stable"):
-            if limit[block] <= 0 or len(best) >= k and limit[block] < best[k - 1][0] - 1e-9:
+            if limit[block] < least:
                 break
-            cosines = np.zeros(BLOCK)
+            found = np.zeros(BLOCK)
             for term, weight in query.items():
                 if block in self.postings[term]:
-                    places, weights = self.postings[term][block]
-                    cosines[places] += weight * weights
-            for place in np.flatnonzero(cosines > (best[k - 1][0] - 1e-9 if len(best) >= k else 0)):
-                at = block * BLOCK + place
-                if self.ids[at] != but:
-                    best.append((round(float(cosines[place]), 9), int(self.ids[at]), float(self.labels[at])))
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+                    at, weights = self.postings[term][block]
+                    found[at] += weight * weights
+            near = np.flatnonzero(found >= least)
+            if but is not None:
+                near = near[self.ids[block * BLOCK + near] != but]
+            cosines.append(found[near])
+            places.append(block * BLOCK + near)
+            top = np.sort(np.concatenate([top, found[near]]))[-k:]
+            if len(top) == k:  # ties with the last neighbour stay in the running
+                least = max(least, top[0] - 1e-9)
+        if not places:
+            return []
+        cosine, place = np.round(np.concatenate(cosines), 9), np.concatenate(places)
+        order = np.lexsort((self.ids[place], -cosine))[:k]
+        return [(float(cosine[i]), int(self.ids[place[i]]), float(self.labels[place[i]])) for i in order]
 
 
 def vote(neighbours: list[tuple[float, int, float]]) -> float:
