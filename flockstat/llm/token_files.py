@@ -41,11 +41,15 @@ def encode(values: np.ndarray) -> tuple[bytes, bytes]:
     wide = values >> np.uint64(60) != 0
     escapes = values[wide]
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
-    mode, place = np.zeros(n, np.int8), np.arange(n)
+    mode = np.zeros(n, np.int8)
     for selector, (count, bits) in enumerate(MODES[1:], 1):
-        # Where the next id that is too wide for this mode stands; the end of the block is never too wide.
-        too_wide = np.where(values >> np.uint64(bits) != 0, place, n + 60)
-        fits = np.minimum.accumulate(too_wide[::-1])[::-1] - place >= count
+        # Whether this and the next ids, up to ``count``, are narrow enough; past the end all are.
+        fits, held = padded < np.uint64(1 << bits), 1
+        while held < count:
+            step = min(held, count - held)
+            fits = fits[:-step] & fits[step:]
+            held += step
+        fits = fits[:n]
         if not fits.any():
             break
         mode[fits] = selector
