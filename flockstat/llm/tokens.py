@@ -20,8 +20,13 @@ MEMO_WORDS = 1_500_000
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _PUNCTUATION = ".,;:!?#$%&*|"
 
-#: How byte-level vocabularies write a space.
-_SPACE_LETTER = "\u0120"
+#: How byte-level vocabularies write bytes: those that are no printable Latin-1 character move to U+0100 and up, in order.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(0x100)) - _PRINTABLE))}
+_SPACE_LETTER = chr(_BYTE_LETTERS[0x20])
+
+#: Letters below this are written alike by every Unicode version and have one-letter lower-case forms.
+_LATIN_END = "\u0250"
 
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
@@ -65,16 +70,18 @@ class WordEncoder:
         joined, parts = [], set()
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
-            if stem != word and stem[-1:].isalpha():
+            if stem != word and stem[-1:].lower().isalpha():
                 joined.append((word, stem, word[len(stem):]))
                 parts.update(joined[-1][1:])
             else:
                 parts.add(word)
         rest = []
         for word in parts.difference(self.memo):
-            bare = word.removeprefix(" ") if self.keeps_spaces else word.lower()
-            if bare.isascii() and bare.isalpha():  # one run of letters: only the model has work to do
-                spelt = bare if bare == word or not self.keeps_spaces else _SPACE_LETTER + bare
+            letters = word.removeprefix(" ") if self.keeps_spaces else word.lower()
+            if letters.isalpha() and (letters.isascii() or max(letters) < _LATIN_END):  # one run of letters: only the model has work to do
+                spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                if self.keeps_spaces and word[0] == " ":
+                    spelt = _SPACE_LETTER + spelt
                 self.memo[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelt)]).tobytes()
             else:
                 rest.append(word)
@@ -91,11 +98,10 @@ class WordEncoder:
 
     @staticmethod
     def _cut_keeping_spaces(text: str) -> list[str]:
-        if " ".join(text.split()) != text.replace("\n", " "):
+        if not text.replace("\n", "").isprintable() or any(run in text for run in ("  ", " \n", "\n ", "\n\n")):
             return _LONE_SPACE.split(text)
-        # Only single spaces and newlines between words: each word but the first gets its own back.
-        spaced = text.replace("\n", " \n").split(" ")
-        return [spaced[0], *[word if word[0] == "\n" else " " + word for word in spaced[1:]]]
+        # Only single spaces and newlines between words: each goes with the word after it.
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 @functools.lru_cache(maxsize=2)
