@@ -9,7 +9,7 @@ equi-joins, so the graph is never gathered per handle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -151,11 +151,40 @@ def follow_counts(users: DataFrame) -> DataFrame:
 def mutual_follows(users: DataFrame) -> DataFrame:
     """Pairs of distinct handles that follow each other (each direction on either side).
 
-    ``user_a < user_b``.  The distinct edge table is joined with itself on
-    swapped keys; an edge meets at most one reverse edge, so nothing fans out.
+    ``user_a < user_b``.  One aggregate per unordered pair notes which directions are recorded.
     """
-    edges = follow_edges(users).select("follower", "followee")
-    back = edges.select(F.col("follower").alias("__f"), F.col("followee").alias("__t"))
-    pairs = edges.where(F.col("follower") < F.col("followee")).join(
-        back, (F.col("follower") == F.col("__t")) & (F.col("followee") == F.col("__f")), "left_semi")
-    return pairs.select(F.col("follower").alias("user_a"), F.col("followee").alias("user_b"))
+    out_side = users.select(F.col("username").alias("follower"), F.explode("following").alias("followee"))
+    in_side = users.select(F.explode("followers").alias("follower"), F.col("username").alias("followee"))
+    pairs = out_side.unionByName(in_side).where(F.col("follower") != F.col("followee"))
+    upward = F.col("follower") < F.col("followee")
+    return (pairs.groupBy(F.least("follower", "followee").alias("user_a"), F.greatest("follower", "followee").alias("user_b"))
+            .agg(F.max(upward).alias("__up"), F.min(upward).alias("__down"))
+            .where(F.col("__up") & ~F.col("__down")).select("user_a", "user_b"))
+
+
+def repair_follow_lists(users: DataFrame) -> DataFrame:
+    """``users`` with both lists naming every edge of the row's handle once.
+
+    A list keeps its own entries in stored order, without nulls and repeats, and gains the edges
+    recorded elsewhere in ascending order.  Rows without a handle stay as they are.
+    Edges that each row of a handle already lists are not gathered again.
+    """
+    rows = users.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("__rows"))
+
+    def lacking(own: str, other: str) -> DataFrame:
+        """Per handle, the sorted edges that some of its rows do not have in the list ``own``."""
+        listed = users.select("username", F.explode(F.array_distinct(own)).alias("x"), F.lit(1).alias("__listed"))
+        recorded = users.select(F.explode(other).alias("username"), F.col("username").alias("x"), F.lit(0).alias("__listed"))
+        edges = listed.unionByName(recorded).where(F.col("username").isNotNull() & F.col("x").isNotNull())
+        counted = edges.groupBy("username", "x").agg(F.sum("__listed").alias("__listed"))
+        return (counted.join(rows, "username").where(F.col("__listed") < F.col("__rows"))
+                .groupBy("username").agg(F.sort_array(F.collect_list("x")).alias(f"__{own}")))
+
+    def repaired(own: str) -> Column:
+        kept = F.array_distinct(F.array_compact(F.coalesce(own, F.array().cast("array<string>"))))
+        gained = F.coalesce(f"__{own}", F.array().cast("array<string>"))
+        return F.when(F.col("username").isNull(), F.col(own)).otherwise(F.array_distinct(F.concat(kept, gained))).alias(own)
+
+    joined = (users.join(lacking("following", "followers"), "username", "left")
+              .join(lacking("followers", "following"), "username", "left"))
+    return joined.select(*[repaired(c) if c in ("following", "followers") else F.col(c) for c in users.columns])

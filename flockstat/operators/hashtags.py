@@ -24,7 +24,6 @@ from flockstat.operators.ordering import number_rows, top_k_within
 REPORT_HEADING = "\nTop 10 hashtags:\n"
 
 
-
 def rank_order() -> list:
     """Ranking order of tag counts: n descending, then tag ascending (code points)."""
     return [F.desc("n"), F.asc("tag")]
@@ -135,15 +134,27 @@ def retained_hashtag_counts(counts: DataFrame, slide: str = "1 minute") -> DataF
 
     For each tag, one row for every window end from its first window through
     the latest window end of the input: ``window_end, tag, n`` (0 when absent).
+    Each count also yields the zero rows up to the tag's next count.
     The output grows as tags times windows, so bound the input's time range.
     """
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(duration_us(slide) / 1e6))
     last_end = counts.select(F.max("window_end")).scalar()
-    firsts = counts.groupBy("tag").agg(F.min("window_end").alias("__first"))
-    grid = firsts.select("tag", F.explode(F.sequence("__first", last_end, step)).alias("window_end"))
-    seen = counts.select("window_end", "tag", "n")
-    return (grid.join(seen, ["window_end", "tag"], "left")
-            .select("window_end", "tag", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    following = F.lead("window_end").over(Window.partitionBy("tag").orderBy("window_end")) - step
+    spans = counts.select("window_end", "tag", "n", F.coalesce(following, last_end).alias("__until"))
+    ends = F.posexplode(F.sequence("window_end", "__until", step)).alias("__i", "window_end")
+    return spans.select(ends, "tag", "n").select(
+        "window_end", "tag", F.when(F.col("__i") == 0, F.col("n")).otherwise(F.lit(0)).cast("long").alias("n"))
+
+
+def new_hashtags(tags: DataFrame, ts: str = "arrival_ts", window: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """Tags first seen in each sliding window: ``window_start, window_end, tag, first_offset``.
+
+    A tag's first message is its earliest by ``ts``, then by ``offset``; the search for it is one
+    minimum per tag, so a busy tag is one row per task.
+    """
+    firsts = tags.groupBy("tag").agg(F.min(F.struct(ts, "offset")).alias("__first")).select("tag", f"__first.{ts}", "__first.offset")
+    windows = firsts.select(F.window(ts, window, slide).alias("w"), "tag", F.col("offset").alias("first_offset"))
+    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "first_offset")
 
 
 def render_trend_report(top: DataFrame, by: str = "window_end") -> DataFrame:
@@ -222,10 +233,9 @@ def rising_hashtags(counts: DataFrame, slide: str = "1 minute", k: int = 10) ->
     then n descending, then tag.  Only tags present in the window compete.
     """
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(duration_us(slide) / 1e6))
-    now = counts.select("window_end", "tag", "n")
-    before = now.select((F.col("window_end") + step).alias("window_end"), "tag", F.col("n").alias("prev_n"))
-    joined = (now.join(before, ["window_end", "tag"], "left")
-              .withColumn("prev_n", F.coalesce("prev_n", F.lit(0)).cast("long"))
+    by_tag = Window.partitionBy("tag").orderBy("window_end")
+    adjacent = F.lag("window_end").over(by_tag) + step == F.col("window_end")
+    joined = (counts.select("window_end", "tag", "n", F.when(adjacent, F.lag("n").over(by_tag)).otherwise(F.lit(0)).cast("long").alias("prev_n"))
               .withColumn("delta", F.col("n") - F.col("prev_n")))
     top = top_k_within(joined, [F.desc("delta"), F.desc("n"), F.asc("tag")], ["window_end"], k, pos="rank")
     return top.select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "prev_n", "delta")

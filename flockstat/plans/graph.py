@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.operators import graph as G
-from flockstat.session import use_utc
+from flockstat.session import new_workspace, use_utc
+from flockstat.sources.store import TableStore
 from flockstat.sources.tables import scan_table
 
 
@@ -139,3 +140,28 @@ MUTUAL_FOLLOWS_SQL = _EDGES + """
 SELECT a.follower AS user_a, a.followee AS user_b
 FROM edges a JOIN edges b ON b.follower = a.followee AND b.followee = a.follower
 WHERE a.follower < a.followee"""
+
+
+def repair_follow_lists(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Store a users snapshot whose two follow lists agree, and return it."""
+    store = store or TableStore(spark, new_workspace(spark, "repaired"))
+    return store.replace("users", G.repair_follow_lists(_users(spark, root)))
+
+
+REPAIR_FOLLOW_LISTS_SQL = _EDGES + """,
+o AS (SELECT follower AS username, list(followee ORDER BY followee) AS l FROM edges GROUP BY follower),
+i AS (SELECT followee AS username, list(follower ORDER BY follower) AS l FROM edges GROUP BY followee),
+own AS (
+  SELECT *, list_filter(coalesce(following, []), lambda x: x IS NOT NULL) AS f,
+         list_filter(coalesce(followers, []), lambda x: x IS NOT NULL) AS r
+  FROM users
+)
+SELECT u.username, u.name,
+       CASE WHEN u.username IS NULL THEN following
+            ELSE list_concat(list_filter(f, lambda x, n: list_position(f, x) = n),
+                             list_filter(coalesce(o.l, []), lambda x: NOT list_contains(f, x))) END AS following,
+       CASE WHEN u.username IS NULL THEN followers
+            ELSE list_concat(list_filter(r, lambda x, n: list_position(r, x) = n),
+                             list_filter(coalesce(i.l, []), lambda x: NOT list_contains(r, x))) END AS followers,
+       u.password, u.date
+FROM own u LEFT JOIN o ON o.username = u.username LEFT JOIN i ON i.username = u.username"""

@@ -219,3 +219,18 @@ SELECT window_end,
        CAST(row_number() OVER (PARTITION BY window_end ORDER BY delta DESC, n DESC, tag) AS INTEGER) AS rank,
        tag, n, prev_n, delta
 FROM d QUALIFY rank <= 10"""
+
+
+def new_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that appear for the first time in each sliding window, with their first message."""
+    return H.new_hashtags(H.explode_hashtags(_texts(spark, root), keep=["arrival_ts", "offset"]), "arrival_ts", WINDOW, SLIDE)
+
+
+NEW_HASHTAGS_SQL = f"""WITH {TOPIC_TAGS},
+firsts AS (
+  SELECT tag, arrival_ts, "offset" AS first_offset FROM topic_tags
+  QUALIFY row_number() OVER (PARTITION BY tag ORDER BY arrival_ts, "offset") = 1
+)
+SELECT date_trunc('minute', arrival_ts) - to_minutes(j) AS window_start,
+       date_trunc('minute', arrival_ts) - to_minutes(j) + INTERVAL 10 MINUTE AS window_end, tag, first_offset
+FROM firsts CROSS JOIN range(10) AS r(j)"""

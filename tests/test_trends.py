@@ -22,6 +22,7 @@ CASES = [
     ("daily_top_hashtags", trends.DAILY_TOP_HASHTAGS_SQL),
     ("hashtag_counts_by_author", trends.HASHTAG_COUNTS_BY_AUTHOR_SQL),
     ("rising_hashtags", trends.RISING_HASHTAGS_SQL),
+    ("new_hashtags", trends.NEW_HASHTAGS_SQL),
 ]
 
 
