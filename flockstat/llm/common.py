@@ -17,6 +17,9 @@ from flockstat.sources.tables import table_path
 #: Text handled at a time inside a task, in characters; one longer text is handled alone.
 SLICE_CHARS = 4_000_000
 
+#: Session setting that removes a query's shuffle files when it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of ``root`` with the schema stored in its files; also readies Python workers."""
@@ -28,11 +31,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Cuts the lineage: later steps neither repeat the work nor depend on an
-    executor that may be gone.
+    executor that may be gone.  Shuffle files of the write are removed right after it.
     """
     spark = df.sparkSession
     path = new_workspace(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
