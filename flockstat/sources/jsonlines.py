@@ -6,15 +6,17 @@ null; unknown fields are ignored and missing ones are null.  Blank lines are
 skipped; every other line is malformed (a byte-order mark, a top-level array,
 two objects on one line, ``null``, truncated JSON, a field of another type).
 
-Spark's JSON readers are lenient here: they stop after the first value of a
-line and turn numbers into strings for string fields.  So validity is decided
-by Python's strict ``json`` module in an Arrow-batched pandas UDF, the one
-per-row step of a load; everything after it is Spark.
+Nearly every valid line is read by built-in functions.  Spark's JSON functions stop after
+the first value of a text, so a line must parse both inside brackets and as the value of
+a field: no line with anything after its object does.  They also refuse some valid lines
+(very long numbers, deep nesting, repeated keys) and take half a surrogate pair, so the lines they
+refuse, and those with surrogate escapes, go to Python's strict ``json`` module.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -85,12 +87,36 @@ def line_parser(fields: dict[str, str]):
     return parse
 
 
+def _read_by_spark(lines: DataFrame, fields: dict[str, str], line: str) -> DataFrame:
+    """Add ``__read``, the struct of status and fields, null where the line needs the strict parser."""
+    trimmed = F.btrim(F.col(line), F.lit(_SPACE))
+    plain = trimmed.startswith("{") & ~F.col(line).rlike(r"\\u[dD][89a-fA-F]")
+    alone = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))).isNotNull()
+    value = F.try_parse_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")))
+    parsed = lines.withColumn("__value", F.when(plain & alone, value))
+    checks, values = [F.col("__value").isNotNull()], []
+    for name, kind in fields.items():
+        path = f"$.v.{name}"
+        found = F.coalesce(F.schema_of_variant(F.try_variant_get("__value", path, "variant")), F.lit("VOID"))
+        if kind == "string":
+            got = F.try_variant_get("__value", path, "string")
+            checks.append(found.isin("STRING", "VOID"))
+        else:
+            got = F.try_variant_get("__value", path, "array<string>")
+            checks.append(found.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") & F.coalesce(F.forall(got, lambda x: x.isNotNull()), F.lit(True)))
+        values.append(got.alias(name))
+    read = F.when(reduce(Column.__and__, checks), F.struct(F.lit(OK).alias("status"), *values))
+    return parsed.withColumn("__read", read).drop("__value")
+
+
 def parse_lines(lines: DataFrame, fields: dict[str, str], line: str = "line") -> DataFrame:
     """Add ``status`` (ok, blank, malformed) and the parsed fields to each line row."""
     from flockstat.session import ship_package
 
     ship_package(lines.sparkSession)
-    parsed = lines.withColumn("__parsed", line_parser(fields)(F.col(line)))
+    read = _read_by_spark(lines, fields, line)
+    strict = line_parser(fields)(F.when(F.col("__read").isNull(), F.col(line)))
+    parsed = read.withColumn("__strict", strict).withColumn("__parsed", F.coalesce("__read", "__strict"))
     return parsed.select(*lines.columns, *[F.col(f"__parsed.{n}").alias(n) for n in ["status", *fields]])
 
 

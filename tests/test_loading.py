@@ -7,7 +7,7 @@ import pytest
 
 from flockstat.plans import loading
 from flockstat.session import new_workspace
-from flockstat.sources.jsonlines import BLANK, MALFORMED, OK, USER_FIELDS, parse_line
+from flockstat.sources.jsonlines import BLANK, MALFORMED, OK, USER_FIELDS, parse_line, parse_lines
 from flockstat.sources.store import TableStore
 from flockstat.sources.tables import scan_table
 from tests.sqlcheck import assert_same_rows
@@ -22,6 +22,22 @@ def test_matches_sql(spark, data_dir, folder, name):
     assert_same_rows(getattr(loading, name)(spark, root), root, getattr(loading, name.upper() + "_SQL"))
 
 
+def test_built_in_reading_agrees_with_the_strict_parser(spark):
+    # Lines made up for this test, most of them damaged on purpose.
+    lines = [
+        None, "", " \t", "{}", ' {"username":"a"} ', '{"username":1}', '{"username":null,"followers":[]}', '{"followers":[null]}',
+        '{"followers":["a",1]}', '{"followers":["a","b"],"x":{"followers":3}}', '{"followers":"x"}', '{"followers":[["a"]]}',
+        '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', '{"a":1}}{', '{"a":1},"b":2', '[{"a":1}]', "null", '{"a":NaN}', '{"a":01}',
+        "{'a':1}", '{"a":1,}', '{"a":1} // c', '{"username":"\\ud83d\\ude00"}', '{"username":"\\ud83d"}', '\ufeff{"a":1}', '{"a":1}\u00a0',
+        '{"username":"a","username":"b"}', '{"a":' + "9" * 5000 + "}", '{"a":' + "[" * 100_000 + "}", '{"username":"a\tb"}',
+        '{"username":"2020-01-01"}', '{"username":true}', '{"username":"\\u0000x"}', '{"a":1e400}', '{"a":1.}',
+    ]
+    rows = parse_lines(spark.createDataFrame([(line,) for line in lines], "line string"), USER_FIELDS).collect()
+    assert len(rows) == len(lines)
+    for row in rows:
+        assert {name: row[name] for name in ["status", *USER_FIELDS]} == parse_line(row.line, USER_FIELDS)
+
+
 def test_line_rules():
     fields = USER_FIELDS
     assert parse_line("   \t", fields)["status"] == BLANK
