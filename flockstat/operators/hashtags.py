@@ -8,13 +8,10 @@ the filter, so only tag rows reach the shuffle, and every count is a partial
 
 from __future__ import annotations
 
-import collections
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flockstat.functions.text import hashtags_of, tokens_of
 from flockstat.operators.durations import duration_us
@@ -181,49 +178,17 @@ def approx_distinct_per_day(tags: DataFrame, ts: str = "arrival_ts", rsd: float
             .agg(F.approx_count_distinct("tag", rsd).cast("double").alias("distinct_est")))
 
 
-_SUMMARY = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
+def approx_top_hashtags(texts: DataFrame, k: int = 10, tracked: int = 10_000, text: str = "text") -> DataFrame:
+    """Estimated top ``k`` tags: ``rank, tag, n_est``.
 
-
-def _reduce_summary(counts: dict[str, int], counters: int) -> dict[str, int]:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, drop the rest."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _partition_summaries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = collections.defaultdict(int)
-        for batch in batches:
-            for text in batch["text"]:
-                if text is None:
-                    continue
-                for token in text.split(" "):
-                    if token.startswith("#"):
-                        counts[token] += 1
-            counts = collections.defaultdict(int, _reduce_summary(counts, 2 * counters))
-        final = _reduce_summary(counts, counters)
-        yield pd.DataFrame({"tag": list(final.keys()), "n": list(final.values())}, columns=["tag", "n"])
-    return summarize
-
-
-def approx_top_hashtags(texts: DataFrame, k: int = 10, counters: int = 2000, text: str = "text") -> DataFrame:
-    """Estimated top ``k`` tags with ``n_est`` within ``N / (counters + 1)`` of the truth.
-
-    Each partition keeps a Misra-Gries summary of at most ``counters`` tags;
-    summaries are mergeable, so summing them per tag keeps the guarantee:
-    ``c - N/(counters+1) <= n_est <= c`` for N tag occurrences.  Only
-    ``counters`` rows per partition are shuffled, however many tags exist.
+    One frequent-items sketch per task, merged at the end, so no more than the tracked tags are
+    shuffled however many there are.  An estimate is off by at most ``3.5 / tracked`` of all
+    occurrences, and exact while there are fewer tags than that.
     """
-    from flockstat.session import ship_package
-
-    ship_package(texts.sparkSession)
-    summaries = texts.select(F.col(text).alias("text")).mapInPandas(_partition_summaries(counters), _SUMMARY)
-    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n"))
-    best = merged.orderBy(F.desc("n"), F.asc("tag")).limit(k)
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy().orderBy(F.desc("n"), F.asc("tag"))))
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "tag", F.col("n").alias("n_est"))
+    tags = texts.select(F.explode(hashtags_of(F.col(text))).alias("tag"))
+    best = tags.agg(F.call_function("approx_top_k", "tag", F.lit(k), F.lit(tracked)).alias("best")).select(F.inline("best"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy().orderBy(F.desc("count"), F.asc("item"))))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), F.col("item").alias("tag"), F.col("count").alias("n_est"))
 
 
 def rising_hashtags(counts: DataFrame, slide: str = "1 minute", k: int = 10) -> DataFrame:

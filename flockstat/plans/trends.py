@@ -116,7 +116,7 @@ def hashtag_counts_by_author(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Estimated ten most used tags of the topic, each within 0.001 N."""
-    return H.approx_top_hashtags(_texts(spark, root), TOP_K, counters=2000)
+    return H.approx_top_hashtags(_texts(spark, root), TOP_K)
 
 
 def approx_distinct_hashtags(spark: SparkSession, root: str) -> DataFrame:

@@ -27,16 +27,15 @@ def test_approx_top_within_bounds(spark, data_dir, folder):
             assert tag in returned
 
 
-def test_misra_gries_bound_with_few_counters(spark):
-    # Many partitions and a tiny summary: the error still stays within N / (counters + 1).
+def test_top_bound_with_fewer_tracked_tags_than_tags(spark):
     words = [("#hot " * 50 + " ".join(f"#t{i}" for i in range(j, j + 40)),) for j in range(400)]
     texts = spark.createDataFrame(words, "text string").repartition(16)
     exact = {r.tag: r.n for r in H.count_hashtags(H.explode_hashtags(texts)).collect()}
     total = sum(exact.values())
-    got = H.approx_top_hashtags(texts, k=5, counters=20).collect()
+    got = H.approx_top_hashtags(texts, k=5, tracked=100).collect()
     assert got[0].tag == "#hot"
     for r in got:
-        assert exact[r.tag] - total / 21 <= r.n_est <= exact[r.tag]
+        assert abs(exact[r.tag] - r.n_est) <= 3.5 * total / 100
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
