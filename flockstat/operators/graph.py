@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockstat.operators.ordering import top_k_within
+from flockstat.session import new_workspace
+
 
 def following_entries(users: DataFrame) -> DataFrame:
     """One row per element of each ``following`` array: ``username, pos, followee``."""
@@ -162,6 +165,64 @@ def mutual_follows(users: DataFrame) -> DataFrame:
             .where(F.col("__up") & ~F.col("__down")).select("user_a", "user_b"))
 
 
+def account_edges(users: DataFrame) -> DataFrame:
+    """Distinct ``(follower, followee)`` edges between two different stored accounts, either side recording them."""
+    handles = users.where(F.col("username").isNotNull()).select("username").distinct()
+    edges = follow_edges(users).where(F.col("follower") != F.col("followee")).select("follower", "followee")
+    return (edges.join(handles.withColumnRenamed("username", "follower"), "follower", "left_semi")
+            .join(handles.withColumnRenamed("username", "followee"), "followee", "left_semi").select("follower", "followee"))
+
+
+def follow_suggestions(users: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` accounts to follow per account: ``username, rank, suggestion, shared``.
+
+    ``shared`` counts the followed accounts that follow the suggestion.  Existing edges take
+    part in the same aggregate as the two-step paths, which removes them without another join.
+    """
+    edges = account_edges(users)
+    onward = edges.select(F.col("follower").alias("followee"), F.col("followee").alias("suggestion"))
+    paths = edges.join(onward, "followee").where(F.col("follower") != F.col("suggestion"))
+    known = edges.select("follower", F.col("followee").alias("suggestion"), F.lit(True).alias("known"))
+    counted = (paths.select("follower", "suggestion", F.lit(False).alias("known")).unionByName(known)
+               .groupBy("follower", "suggestion").agg(F.count(F.lit(1)).alias("shared"), F.max("known").alias("known")))
+    best = top_k_within(counted.where(~F.col("known")), [F.desc("shared"), F.asc("suggestion")], ["follower"], k, pos="rank")
+    return best.select(F.col("follower").alias("username"), F.col("rank").cast("int").alias("rank"), "suggestion", "shared")
+
+
+def account_influence(users: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+    """PageRank of every stored account, within ``tolerance`` of its true score: ``username, score``.
+
+    An account that follows nobody hands its score to all alike.  That only scales every score, so
+    the unscaled scores ``1 + damping * (shares of the followers)`` are solved and divided by
+    their sum.  Each step passes on what the last one changed; once no account changes by more
+    than ``tolerance``, no score is further off than that part of itself.  Every step is stored.
+    """
+    spark = users.sparkSession
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = new_workspace(spark, "influence")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    edges = account_edges(users)
+    shares = edges.groupBy("follower").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    edges = stored(edges.join(shares, "follower"))
+
+    def passed_on(scores: DataFrame, change: str) -> DataFrame:
+        flow = edges.join(scores.select(F.col("username").alias("follower"), F.col(change).alias("__change")), "follower")
+        return flow.groupBy(F.col("followee").alias("username")).agg(F.sum(F.col("share") * F.col("__change")).alias("__passed"))
+
+    start = 1 / (1 - damping)
+    scores = stored(users.where(F.col("username").isNotNull()).select("username").distinct().withColumn("score", F.lit(start)))
+    received = F.coalesce("__passed", F.lit(0.0))
+    change = (F.lit(1 - start) + received).alias("change")
+    scores = stored(scores.join(passed_on(scores, "score"), "username", "left").select("username", "score", change))
+    while (scores.agg(F.max(F.abs("change"))).first()[0] or 0) > tolerance:
+        scores = stored(scores.join(passed_on(scores, "change"), "username", "left").select(
+            "username", (F.col("score") + F.col("change")).alias("score"), received.alias("change")))
+    return scores.select("username", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+
+
 def repair_follow_lists(users: DataFrame) -> DataFrame:
     """``users`` with both lists naming every edge of the row's handle once.
 

@@ -63,6 +63,16 @@ def follow_list_pages(spark: SparkSession, root: str) -> DataFrame:
     return G.follow_list_pages(requests, _users(spark, root))
 
 
+def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten accounts to follow per account: those that most of its followed accounts follow."""
+    return G.follow_suggestions(_users(spark, root))
+
+
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's influence: being followed by influential accounts counts more."""
+    return G.account_influence(_users(spark, root))
+
+
 _EDGES = """
 WITH e AS (
   SELECT username AS follower, unnest(following) AS followee, true AS f, false AS r FROM users
@@ -165,3 +175,13 @@ SELECT u.username, u.name,
                              list_filter(coalesce(i.l, []), lambda x: NOT list_contains(r, x))) END AS followers,
        u.password, u.date
 FROM own u LEFT JOIN o ON o.username = u.username LEFT JOIN i ON i.username = u.username"""
+
+FOLLOW_SUGGESTIONS_SQL = _EDGES + """,
+a AS (SELECT DISTINCT username FROM users WHERE username IS NOT NULL),
+g AS (SELECT follower, followee FROM edges WHERE follower <> followee
+      AND follower IN (SELECT username FROM a) AND followee IN (SELECT username FROM a)),
+s AS (SELECT x.follower AS username, y.followee AS suggestion, count(*) AS shared
+      FROM g x JOIN g y ON x.followee = y.follower WHERE x.follower <> y.followee GROUP BY ALL),
+r AS (SELECT s.*, row_number() OVER (PARTITION BY username ORDER BY shared DESC, suggestion) AS rank
+      FROM s ANTI JOIN g ON g.follower = s.username AND g.followee = s.suggestion)
+SELECT username, CAST(rank AS INTEGER) AS rank, suggestion, shared FROM r WHERE rank <= 10"""

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from flockstat.operators import graph, hashtags, timelines
 
 
@@ -44,3 +46,33 @@ def test_author_reach_counts_each_viewer_once(spark):
     tweets = spark.createDataFrame([("a",), ("a",), ("w",), ("A",), (None,)], "username string")
     viewers = spark.createDataFrame([("v",), ("v",), ("w",), (None,)], "viewer string")
     assert {tuple(row) for row in timelines.author_reach(users, tweets, viewers).collect()} == {("a", 2), ("w", 1), ("A", 0)}
+
+
+def test_suggestions_count_shared_accounts_once(spark):
+    users = spark.createDataFrame([
+        ("a", ["b", "c", "b", "a", "gone"], None), ("b", ["d", "e"], None), ("c", ["d", "b", "a"], None), ("d", [], None), ("e", None, ["c"]),
+        ("f", ["gone"], []), (None, ["d"], ["a"]), ("gone2", [], []),
+    ], "username string, following array<string>, followers array<string>")
+    rows = {tuple(row) for row in graph.follow_suggestions(users).collect()}
+    assert rows == {("a", 1, "d", 2), ("a", 2, "e", 2)}
+
+
+def test_influence_equals_the_dense_solution(spark):
+    names = [f"u{i}" for i in range(40)]
+    follows = {i: sorted({(i * 7 + 3) % 40, (i * i) % 11, 5} - {i}) if i % 4 else [] for i in range(40)}
+    users = spark.createDataFrame([(names[i], [names[j] for j in follows[i]] + ["gone", names[i]], None) for i in range(40)] + [(None, ["u1"], None)],
+                                  "username string, following array<string>, followers array<string>")
+    moves = np.full((40, 40), 1 / 40)
+    for i, targets in follows.items():
+        if targets:
+            moves[:, i] = 0
+            moves[targets, i] = 1 / len(targets)
+    exact = np.linalg.solve(np.eye(40) - 0.85 * moves, np.full(40, 0.15 / 40))
+    got = {row.username: row.score for row in graph.account_influence(users).collect()}
+    assert sorted(got) == sorted(names)
+    assert all(abs(got[name] / exact[i] - 1) < 1e-3 for i, name in enumerate(names))
+
+
+def test_influence_of_no_accounts_is_empty(spark):
+    users = spark.createDataFrame([], "username string, following array<string>, followers array<string>")
+    assert graph.account_influence(users).count() == 0
