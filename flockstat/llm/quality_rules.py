@@ -1,25 +1,31 @@
-"""Rule-based quality filter: counts of the text, then a hashed n-gram likelihood ratio.
+"""Rule-based quality filter: counts of the text, then an n-gram likelihood ratio.
 
-Words and adjacent word pairs are hashed into a fixed number of buckets.  Two multinomials
-over the buckets, one of trusted texts and one of the whole corpus, give each n-gram a log-likelihood
-ratio; a document's verdict is its mean ratio against a fixed threshold.  Only bucket counts
-are shuffled, so the model has the same size for any corpus.  Everything is built-in column
-functions.
+The n-grams are words and adjacent word pairs.  Two multinomials, one of trusted texts and one of the
+whole corpus, give each n-gram a log-likelihood ratio; a document's verdict is its mean ratio
+against a fixed threshold.  Every n-gram has its own count, so the model grows with the corpus and
+ratios mean the same at any size.  Once there are too many ratios to broadcast, they
+meet the documents' n-grams by a shuffle.  Everything is built-in column functions.
 
 Null texts count as empty.  Every input row gives one row; extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm.common import let, read_table, stored
 
-BUCKETS = 1 << 14
+#: Occurrences added to each n-gram, of which trusted texts get their share: rare n-grams say little.
+PRIOR = 4
+
+#: Ratio of an n-gram that occurs once, in a text that is not trusted.
+UNKNOWN_RATIO = math.log(PRIOR / (PRIOR + 1))
 
-#: Labelled texts taken as trusted, at most.
-TRUSTED_DOCUMENTS = 20_000
+#: Rows of a table that is broadcast, at most.
+BROADCAST_ROWS = 1_000_000
 
 #: Least mean log-likelihood ratio per n-gram of a kept document.
 THRESHOLD = -0.25
@@ -65,47 +71,63 @@ def _counts(text: Column, words: Column) -> list[Column]:
         _repeated_words(words).alias("n_repeat_words")]
 
 
-def _buckets(words: Column, buckets: int) -> Column:
-    """Bucket of every word and of every pair of adjacent words."""
-    return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int")),
-                    F.transform(words, lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(buckets)).cast("int")))
+def _ngrams(words: Column, buckets: int | None) -> Column:
+    """Hash of every word and of every pair of adjacent words, modulo ``buckets`` if given."""
+    fold = lambda found: F.pmod(found, F.lit(buckets)) if buckets else found
+    return F.concat(F.transform(words, lambda w: fold(F.xxhash64(w))),
+                    F.transform(words, lambda w, i: fold(F.xxhash64(w, F.get(words, i + 1)))))
+
+
+def _small_broadcast(table: DataFrame, most: int) -> DataFrame:
+    """``table``, marked for broadcast if it has up to ``most`` rows."""
+    return F.broadcast(table) if table.count() <= most else table
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``bucket`` and ``ratio``, the log-likelihood ratio of trusted texts to all of ``docs``.
+def _keyed_ngrams(docs: DataFrame, buckets: int | None, *columns: str) -> DataFrame:
+    """``key``, the hash of a row's id and text, the ``columns`` and ``ngram``, for every n-gram."""
+    found = let(text_words(F.coalesce(F.col("text"), F.lit(""))), lambda words: _ngrams(words, buckets))
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), *columns, F.explode(found).alias("ngram"))
 
-    ``trusted`` lists the ``doc_id`` of trusted texts, a bounded number that is broadcast.
-    Each multinomial gets one extra count per bucket.
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``ngram`` and ``ratio``, the log-likelihood ratio of trusted texts to all of ``docs``.
+
+    ``trusted`` lists the ``doc_id`` of trusted texts.  N-grams that occur once, in a text that is not
+    trusted, are left out: their ratio is always ``UNKNOWN_RATIO``.  Without trusted texts all ratios are 0.
+    """
+    ids = _small_broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), broadcast_rows)
+    marked = docs.join(ids, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
+    counts = stored(_keyed_ngrams(marked, buckets, "trusted").groupBy("ngram").agg(
+        F.count("*").alias("corpus"), F.sum("trusted").alias("target")), "ngram-counts")
+    corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
+    if not target:
+        return counts.select("ngram", F.lit(0.0).alias("ratio"))
+    share = target / corpus
+    ratio = F.log((F.col("target") + PRIOR * share) / (share * (F.col("corpus") + PRIOR)))
+    return counts.where("corpus > 1 or target > 0").select("ngram", ratio.alias("ratio"))
+
+
+def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int | None = None,
+          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Counts, mean likelihood ratio and verdict for every row of ``docs``.
+
+    With ``buckets``, n-grams share that many counts.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()), "doc_id", "left")
-    found = let(text_words(F.coalesce(F.col("text"), F.lit(""))), lambda words: _buckets(words, buckets))
-    counts = (marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(found).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("corpus"), F.sum("trusted").alias("target")))
-    counts = stored(counts, "ngram-counts")
-    totals = counts.agg(F.coalesce(F.sum("corpus"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    corpus, target = (float(total + buckets) for total in totals)
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    ratio = F.log((F.coalesce("target", F.lit(0)) + 1) / target) - F.log((F.coalesce("corpus", F.lit(0)) + 1) / corpus)
-    return every.join(counts, "bucket", "left").select("bucket", ratio.alias("ratio"))
-
-
-def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int = BUCKETS) -> DataFrame:
-    """Counts, mean likelihood ratio and verdict for every row of ``docs``."""
-    ratios = stored(likelihood_ratios(docs, trusted, buckets), "ngram-ratios")
+    ratios = _small_broadcast(likelihood_ratios(docs, trusted, buckets, broadcast_rows), broadcast_rows)
+    scores = (_keyed_ngrams(docs, buckets).join(ratios, "ngram", "left")
+              .groupBy("key").agg(F.avg(F.coalesce("ratio", F.lit(UNKNOWN_RATIO))).alias("ratio")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = let(text_words(text), lambda words: F.struct(*_counts(text, words), _buckets(words, buckets).alias("buckets")))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found")).select(
-        "row", "doc_id", *[f"found.{name}" for name in counts], F.explode_outer("found.buckets").alias("bucket"))
-    scored = rows.join(F.broadcast(ratios), "bucket", "left").groupBy("row", "doc_id", *counts).agg(F.avg("ratio").alias("ratio"))
+    found = let(text_words(text), lambda words: F.struct(*_counts(text, words)))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", found.alias("found")).select("key", "doc_id", "found.*")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return scored.select("doc_id", *counts, failed.alias("base_failed"),
-                         (~failed & (F.coalesce("ratio", F.lit(0.0)) >= threshold)).alias("kept"), "ratio")
+    return rows.join(scores, "key", "left").select(
+        "doc_id", *counts, failed.alias("base_failed"), (~failed & (F.coalesce("ratio", F.lit(0.0)) >= threshold)).alias("kept"), "ratio")
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Up to ``most`` documents labelled as good, the same ones at every run."""
-    return labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return labels.where("quality = 1").select("doc_id")
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

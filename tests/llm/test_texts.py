@@ -120,6 +120,15 @@ def test_quality_counts_match_plain_counts(spark):
         assert not (row.base_failed and row.kept)
 
 
+@pytest.mark.parametrize("size, broadcast_rows", [("sf0.01", 10), ("sf0.1", 10_000_000)])
+def test_quality_verdicts_agree_with_labels_at_any_size(spark, data_dir, size, broadcast_rows):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{size}/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality_rules.judge(docs, quality_rules.trusted_documents(labels), broadcast_rows=broadcast_rows)
+    shares = {row.quality: row.kept for row in judged.where("not base_failed").join(labels, "doc_id")
+              .groupBy("quality").agg({"kept": "count_if"}).toDF("quality", "kept").collect()}
+    assert judged.count() == docs.count() and shares[0] == 0 and shares[1] > 0.3 * docs.count()
+
+
 def test_repeated_lines_keep_the_first_of_each_group(spark):
     rng = random.Random(6)
     base = words(rng, 60).split()
