@@ -145,6 +145,12 @@ def test_repeated_lines_keep_the_first_of_each_group(spark):
     assert rest[5] == other[1] and rest[6] == "\n" + other[2] and rest[3] == "short\nshort" and rest[1] is None
 
 
+def test_lines_that_differ_late_in_a_long_run_stay(spark):
+    run = "".join(random.Random(13).choices("abcdefgh0123456789", k=200))
+    texts = ["Invoicenumber20240017 was paid in full today", "Invoicenumber20240018 was paid in full today", run, run[:-1] + "z"]
+    assert set(by_id(line_dedup.repeated_lines(frame(spark, texts)))) == {4}
+
+
 def test_fixed_spans_match_their_patterns():
     rng = random.Random(7)
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
