@@ -145,6 +145,25 @@ def test_repeated_lines_keep_the_first_of_each_group(spark):
     assert rest[5] == other[1] and rest[6] == "\n" + other[2] and rest[3] == "short\nshort" and rest[1] is None
 
 
+def test_near_copies_that_share_a_long_passage_are_found(spark):
+    rng = random.Random(12)
+    passage, texts = words(rng, 40), []
+    for _ in range(400):
+        own = words(rng, 12).split()
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:-1], 'zz'])}"]
+    shingles = [{text[i:i + 10] for i in range(len(text) - 9)} for text in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+             if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    root = list(range(len(texts)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for a, b in links:
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
+    want = {i + 1 for i in range(len(texts)) if find(i) != i}
+    got = set(by_id(line_dedup.repeated_lines(frame(spark, texts))))
+    assert got <= want and len(got) >= 0.99 * len(want) and len(want) >= 300
+
+
 def test_lines_that_differ_late_in_a_long_run_stay(spark):
     run = "".join(random.Random(13).choices("abcdefgh0123456789", k=200))
     texts = ["Invoicenumber20240017 was paid in full today", "Invoicenumber20240018 was paid in full today", run, run[:-1] + "z"]
