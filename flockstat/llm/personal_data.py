@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card and phone numbers in their fixed formats are found by rule and always
 stay.  The field adds what the rules miss: secrets, and emails, cards and phones written
-otherwise.  It looks at stretches of words around digits, @ signs and their spelt-out forms, scores whole candidate spans of
+otherwise.  It looks at stretches of words around digits, @ signs, their spelt-out forms and names of secrets, scores whole candidate spans of
 up to ``SPAN_WORDS`` words by features of the span, and picks boundaries and kinds together by
 dynamic programming.  It is trained by maximum likelihood on invented sentences.
 
@@ -32,6 +32,9 @@ SPAN_WORDS = 5
 #: Words on either side of a digit, @ sign or its like that the field looks at.
 CONTEXT_WORDS = 4
 
+#: Words of a stretch, at most; a longer one is read in parts that overlap.
+STRETCH_WORDS = 64
+
 Span = tuple[str, int, int]
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -71,9 +74,10 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 _WORD = re.compile(r"[^\s|]+")
-_TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]| dot ")
 _EDGES = "\"'`.,;:!?*$%&#()[]{}<>="
-_SECRET_NAMES = re.compile(r"(?i)token|secret|passw|api.?key|access.?key|credential|bearer")
+_NAMES = r"(?i:token|secret|passw|api.?key|access.?key|credential|bearer)"
+_SECRET_NAMES, _ASSIGNED = re.compile(_NAMES), re.compile(_NAMES + r"\w*\s*[:=]\s*$")
+_TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]| dot |" + _NAMES)
 
 
 def _features(span: str, before: str, n_words: int) -> list[float]:
@@ -89,6 +93,7 @@ def _features(span: str, before: str, n_words: int) -> list[float]:
         float(solid and digits > 0 and letters > 0 and len(bare) >= 20), float(solid and letters > 0 and digits > 0 and len(bare) < 20),
         float(bool(_SECRET_NAMES.search(before))), float(digits == 0), float(plain and digits < 9),
         float(plain and any(len(part) in (2, 3, 4) for part in re.split(r"\D+", span)) and 9 <= digits <= 11), float(letters > digits),
+        float(n_words == 1 and bool(_ASSIGNED.search(before))),
     ]
 
 
@@ -163,19 +168,25 @@ class SpanField:
         spans, done = [], 0
         trigger = _TRIGGER.search(text)
         while trigger:
-            # Context is bounded in words; a stretch of text without spaces is one word.
+            # Context is bounded in words and may have been read before: ``done`` is as far back as it goes.
             start = trigger.start()
             for _ in range(CONTEXT_WORDS):
                 start = max(done, text.rfind(" ", done, max(done, start - 1)) + 1)
             words, since = [], 0
             for word in _WORD.finditer(text, start):
                 words.append(word.span())
-                since = 0 if _TRIGGER.search(word[0]) or word.end() <= trigger.start() else since + 1
-                if since > CONTEXT_WORDS or len(words) >= 64 and since:
+                if word.end() <= trigger.start():
+                    words = words[-CONTEXT_WORDS:]
+                    continue
+                since = 0 if word.start() < trigger.end() or word[0] == "dot" or _TRIGGER.search(word[0]) else since + 1
+                if since > CONTEXT_WORDS or len(words) == STRETCH_WORDS:
                     break
-            spans += self.decode(text, words)
-            done = words[-1][1]
-            trigger = _TRIGGER.search(text, done)
+            # Spans that may go on after a full stretch are left to the next one.
+            after = words[-SPAN_WORDS][0] if len(words) == STRETCH_WORDS else words[-1][1]
+            found = [span for span in self.decode(text, words) if span[1] < after]
+            spans += found
+            done = max(words[-2 * SPAN_WORDS:][0][0], found[-1][2] if found else 0)
+            trigger = _TRIGGER.search(text, max(done, after))
         return spans
 
 
@@ -200,6 +211,8 @@ def invented_sentences(n: int = 400, seed: int = 5) -> list[tuple[str, list[Span
             return "", rng.choice([digits, " ".join(digits[i:i + 4] for i in range(0, 16, 4)), ".".join(digits[i:i + 4] for i in range(0, 16, 4))]), kind
         if kind == "phone":
             return "", rng.choice([f"+1 ({number(3)}) {number(3)}-{number(4)}", f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}", f"+{number(2)} {number(3)} {number(7)}"]), kind
+        if rng.random() < 0.3:
+            return rng.choice(["token = ", "secret: ", "password: ", "Password = "]), name() + name(), kind
         lead = rng.choice(["token = ", "api_key: ", "secret = ", "password: ", "access key "])
         return lead, "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40]))), kind
 
@@ -217,7 +230,8 @@ def invented_sentences(n: int = 400, seed: int = 5) -> list[tuple[str, list[Span
             else:
                 wrong = number(16)
                 text += rng.choice([number(4), f"{number(2)}.{number(1)}", f"{number(4)}-{number(2)}-{number(2)}", f"{name()}{number(2)}", number(7),
-                                    wrong if not luhn(wrong) else number(3), f"{number(2)}%", f"{number(1)},{number(3)}"])
+                                    wrong if not luhn(wrong) else number(3), f"{number(2)}%", f"{number(1)},{number(3)}",
+                                    f"{rng.choice(['secret', 'password', 'token'])} {name()}"])
         sentences.append((text + " " + name() + rng.choice([".", ""]), spans))
     return sentences
 

@@ -200,6 +200,15 @@ def test_span_field_finds_unseen_made_up_secrets(spark):
     assert row.base_sha256 == hashlib.sha256(b"email:5:14").hexdigest() and rows[1].spans == ""
 
 
+def test_spelt_out_addresses_and_plain_secrets_are_found_after_numbers():
+    field = personal_data.train(personal_data.invented_sentences())
+    for lead in ["Room 12 or write to ", "Room 12 write to ", "Room 12 ", "seen 7 " * 31, "seen 7 " * 31 + "now ", "so 7 or 8 " * 12 + "and ", "line\n" * 200, "4\nline\n" * 200]:
+        for value in ["anna at example dot com", "correcthorse"]:  # made up for this test
+            text = lead + "password: " * (value == "correcthorse") + value + " if you like to"
+            assert [text[start:end] for _, start, end in field.spans(text)] == [value], text
+    assert field.spans("The secret garden and the password reset are a token of love") == []
+
+
 def test_html_blocks_and_held_out_pages(spark):
     field = html_text.train(labelled_pages(80), rounds=40)
     pages = labelled_pages(80, seed=21)
