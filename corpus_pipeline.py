@@ -7,7 +7,7 @@ All stages but the last return the documents they keep, with their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm import decontamination, line_dedup, packing, quality_classifier, simhash
@@ -28,16 +28,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return line_dedup.drop_repeated_lines(docs)
 
 
+def row_key() -> Column:
+    """Hash of a document's id and text: ids may be missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group; missing ids come last."""
+    groups = simhash.near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = docs.select(row_key().alias("_key"), F.struct(F.col("doc_id").isNull(), "doc_id", row_key().alias("key")).alias("place"))
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.key").alias("_key"))
+    return docs.withColumn("_key", row_key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold too much benchmark text."""
-    found = decontamination.benchmark_overlap(docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = decontamination.benchmark_overlap(keyed, read_table(spark, root, "benchmark"))
+    contaminated = found.where("contaminated").select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", row_key()).join(contaminated, "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from flockstat.llm import components, decontamination, html_text, line_dedup, personal_data, quality_classifier, quality_rules, simhash, toxicity
 from flockstat.llm.labelled_pages import labelled_pages
 
@@ -209,6 +210,25 @@ def test_spelt_out_addresses_and_plain_secrets_are_found_after_numbers():
     assert field.spans("The secret garden and the password reset are a token of love") == []
 
 
+def test_documents_without_or_with_shared_ids_stay(spark):
+    rng = random.Random(14)
+    texts = [words(rng, 80) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[4]), (9, texts[5]), (9, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    want = {*rows[:4], rows[5], rows[6]}
+    assert kept.count() == len(want) and {tuple(row) for row in kept.collect()} == want
+
+
+def test_contaminated_documents_take_no_others_of_their_id(spark, tmp_path):
+    rng = random.Random(15)
+    item, clean = words(rng, 30), words(rng, 80)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(7, item), (7, clean), (None, item), (None, clean)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated_documents(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(7, clean), (None, clean)]
+
+
 def test_html_blocks_and_held_out_pages(spark):
     field = html_text.train(labelled_pages(80), rounds=40)
     pages = labelled_pages(80, seed=21)
