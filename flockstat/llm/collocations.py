@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,10 +53,11 @@ class Chunk:
     """Numbered words of some texts: ``ids`` in order, 0 between pieces, and each word with its language."""
 
     def __init__(self, ids: np.ndarray, words: list[tuple[str, bytes]]):
-        from xxhash import xxh64_intdigest
+        from xxhash import xxh32_intdigest, xxh64_intdigest
 
         self.ids, self.words = ids, words
-        self.hashes = np.array([0, *(xxh64_intdigest(word, hash_seed(lang)) for lang, word in words[1:])], np.uint64)
+        seeds = {lang: xxh32_intdigest(lang.encode()) for lang in {lang for lang, _ in words}}
+        self.hashes = np.array([xxh64_intdigest(word, seeds[lang]) for lang, word in words], np.uint64)
 
     def phrases(self, frequent: Bitmap | None, known: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Phrases up to ``longest`` words: their length, first places, hashes and counts.
@@ -71,9 +73,10 @@ class Chunk:
                 numbers = np.where(alive, numbers[:-1] << 32 | numbers[1:], 0)
                 hashes = joined(hashes[:-1], own)
             places = np.flatnonzero(numbers)
-            found, first, number, counts = np.unique(numbers[places], return_index=True, return_inverse=True, return_counts=True)
-            first = places[first]
-            yield length, first, hashes[first], counts
+            number, found = pd.factorize(numbers[places])
+            first = np.empty(len(found), np.int64)
+            first[number[::-1]] = places[::-1]
+            yield length, first, hashes[first], np.bincount(number, minlength=len(found))
             kept = frequent.holds(hashes[first]) if length <= known else True
             numbers[places] = np.where(kept, np.arange(1, len(found) + 1), 0)[number]
 
@@ -83,12 +86,6 @@ class Chunk:
         return own[0][0], b" ".join(word for _, word in own).decode("utf-8", "replace")
 
 
-def hash_seed(lang: str) -> int:
-    from xxhash import xxh32_intdigest
-
-    return xxh32_intdigest(lang.encode())
-
-
 def joined(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one more word each."""
     mixed = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word
