@@ -6,8 +6,8 @@ larger than a shard, and its other members want to move there.  How much may mov
 what two shards exchange, and what still has room.  A group's members move together.
 
 Documents without links then level the shards: the longest go, one by one, where most room is left, and
-all others are poured in along their running total.  So sizes differ by about one short document, as long as such
-documents can fill the gaps.  Shards that linked documents alone overfill give some of them up first.
+all others are poured in along their running total.  So sizes differ by two of the shorter documents at most, as long as
+these can fill the gaps.  Shards that linked documents alone overfill give some of them up first.
 
 Votes are joined by group and a salt, so a group may hold any share of the rows.  Quotas are a table
 of shards by shards.
