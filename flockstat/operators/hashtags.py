@@ -107,13 +107,21 @@ def sliding_hashtag_counts(tags: DataFrame, ts: str = "arrival_ts", window: str
         win = F.window(ts, window, slide)
         return (tags.groupBy(win.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"))
-    per_window = w_us // s_us
-    slice_no = _floor_div(F.unix_micros(ts), s_us).cast("long")
-    slices = tags.groupBy(slice_no.alias("__slice"), "tag").agg(F.count(F.lit(1)).alias("__n"))
+    return counts_of_slices(slice_hashtag_counts(tags, ts, slide), window, slide)
+
+
+def slice_hashtag_counts(tags: DataFrame, ts: str = "arrival_ts", slide: str = "1 minute") -> DataFrame:
+    """Tag counts per ``slide``-long slice of time: ``slice, tag, n``; slices are numbered from the epoch."""
+    slice_no = _floor_div(F.unix_micros(ts), duration_us(slide)).alias("slice")
+    return tags.groupBy(slice_no, "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def counts_of_slices(slices: DataFrame, window: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """Sliding-window counts from counts per slice, which may list a slice and tag several times."""
+    w_us, s_us = duration_us(window), duration_us(slide)
     covering = slices.select(
-        F.explode(F.sequence(F.col("__slice") - F.lit(per_window - 1), F.col("__slice"))).alias("__first"),
-        "tag", "__n")
-    counted = covering.groupBy("__first", "tag").agg(F.sum("__n").alias("n"))
+        F.explode(F.sequence(F.col("slice") - F.lit(w_us // s_us - 1), F.col("slice"))).alias("__first"), "tag", "n")
+    counted = covering.groupBy("__first", "tag").agg(F.sum("n").alias("n"))
     start_us = F.col("__first") * F.lit(s_us)
     return counted.select(
         F.timestamp_micros(start_us).alias("window_start"),

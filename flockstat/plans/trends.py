@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.times import parse_created_at
 from flockstat.operators import hashtags as H
+from flockstat.operators import slides
 from flockstat.plans.sqlparts import SLIDING_COUNTS, TOPIC_TAGS, TOPIC_TEXTS, TWEET_TAGS
 from flockstat.session import use_utc
 from flockstat.sources.tables import scan_table
@@ -234,3 +235,31 @@ firsts AS (
 SELECT date_trunc('minute', arrival_ts) - to_minutes(j) AS window_start,
        date_trunc('minute', arrival_ts) - to_minutes(j) + INTERVAL 10 MINUTE AS window_end, tag, first_offset
 FROM firsts CROSS JOIN range(10) AS r(j)"""
+
+
+def padded_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Top 10 tags at every slide, short lists filled up by expired tags: window_end, rank, tag, n."""
+    return slides.padded_top(H.slice_hashtag_counts(_topic_tags(spark, root), "arrival_ts", SLIDE), WINDOW, SLIDE, TOP_K)
+
+
+_PADDED = f"""WITH {TOPIC_TAGS}{SLIDING_COUNTS},
+ends AS (
+  SELECT unnest(generate_series((SELECT min(window_end) FROM sliding), (SELECT max(window_end) FROM sliding), INTERVAL 1 MINUTE)) AS window_end
+),
+firsts AS (SELECT tag, min(arrival_ts) AS first_ts FROM topic_tags GROUP BY tag),
+candidates AS (
+  SELECT e.window_end, f.tag, coalesce(s.n, 0) AS n
+  FROM ends e JOIN firsts f ON f.first_ts < e.window_end LEFT JOIN sliding s ON s.window_end = e.window_end AND s.tag = f.tag
+),
+padded AS (
+  SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
+  FROM candidates QUALIFY rank <= 10
+)"""
+
+PADDED_TOP_HASHTAGS_SQL = _PADDED + " SELECT * FROM padded"
+
+SLIDE_REPORT_LOG_SQL = _PADDED + """
+SELECT window_end,
+       chr(10) || 'Top 10 hashtags:' || chr(10)
+         || string_agg('(' || CAST(n AS VARCHAR) || ',' || tag || ')' || chr(10), '' ORDER BY rank) AS report
+FROM padded GROUP BY window_end"""

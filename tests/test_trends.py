@@ -23,6 +23,7 @@ CASES = [
     ("hashtag_counts_by_author", trends.HASHTAG_COUNTS_BY_AUTHOR_SQL),
     ("rising_hashtags", trends.RISING_HASHTAGS_SQL),
     ("new_hashtags", trends.NEW_HASHTAGS_SQL),
+    ("padded_top_hashtags", trends.PADDED_TOP_HASHTAGS_SQL),
 ]
 
 
