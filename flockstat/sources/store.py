@@ -17,6 +17,8 @@ shared file system a cluster uses.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,7 +39,8 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _children(self, path: str) -> list[str]:
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``; none if it does not exist."""
         jpath, fs = self._fs(path)
         if not fs.exists(jpath):
             return []
@@ -45,7 +48,7 @@ class TableStore:
 
     def versions(self, name: str) -> list[int]:
         found = []
-        for child in self._children(self.table_dir(name)):
+        for child in self.folders(self.table_dir(name)):
             if child.startswith(_VERSION) and child[len(_VERSION):].isdigit():
                 version = int(child[len(_VERSION):])
                 if self._segments(name, version):
@@ -54,7 +57,7 @@ class TableStore:
 
     def _segments(self, name: str, version: int) -> list[str]:
         """Folders of the version's completely written segments."""
-        folders = [f"{self.version_dir(name, version)}/{child}" for child in self._children(self.version_dir(name, version))]
+        folders = [f"{self.version_dir(name, version)}/{child}" for child in self.folders(self.version_dir(name, version))]
         return [folder for folder in folders if self._exists(f"{folder}/_SUCCESS")]
 
     def _exists(self, path: str) -> bool:
@@ -63,7 +66,7 @@ class TableStore:
 
     def _next_version(self, name: str) -> int:
         """A version number above all that were ever begun."""
-        begun = [int(child[len(_VERSION):]) for child in self._children(self.table_dir(name)) if child[len(_VERSION):].isdigit()]
+        begun = [int(child[len(_VERSION):]) for child in self.folders(self.table_dir(name)) if child[len(_VERSION):].isdigit()]
         return max(begun, default=-1) + 1
 
     def version_dir(self, name: str, version: int) -> str:
@@ -122,6 +125,28 @@ class TableStore:
         return path
 
 
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in the file ``path`` in one step: readers find the old text or the new one."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target, beside = hadoop.Path(path), hadoop.Path(path + ".next")
+    files = target.getFileSystem(conf)
+    if files.getUri().getScheme() == "file":
+        local = Path(target.toUri().getPath())
+        local.parent.mkdir(parents=True, exist_ok=True)
+        new = local.with_name(local.name + ".next")
+        new.write_text(text, encoding="utf-8", newline="")
+        new.replace(local)
+        return
+    stream = files.create(beside, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(beside, target, options)
+
+
 def _segment_field():
     from pyspark.sql.types import StringType, StructField
 
