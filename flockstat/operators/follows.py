@@ -44,9 +44,11 @@ def clean_commands(log: DataFrame, ops: tuple[str, ...] = ("follow", "unfollow")
             .select("seq", "op", "actor", "target"))
 
 
-def pair_effects(users: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pair_effects(users: DataFrame | None, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Net effect of ``commands`` on ``users``: ``(removed, appended)``.
 
+    Without ``users``, column ``has_edge`` of the commands tells which pairs had an edge before them.
+
     ``removed`` holds ``(actor, target)`` pairs to clear on both sides;
     ``appended`` holds ``(actor, target, seq)`` edges to append, ordered by ``seq``.
     """
@@ -54,14 +56,15 @@ def pair_effects(users: DataFrame, commands: DataFrame) -> tuple[DataFrame, Data
     pairs = commands.groupBy("actor", "target").agg(
         F.max(F.when(~is_follow, F.col("seq"))).alias("last_unfollow"),
         F.min(F.when(is_follow, F.col("seq"))).alias("first_follow"),
-        F.max(F.when(is_follow, F.col("seq"))).alias("last_follow"))
+        F.max(F.when(is_follow, F.col("seq"))).alias("last_follow"),
+        *([] if users is not None else [F.max("has_edge").alias("has_edge")]))
     removed = pairs.where(F.col("last_unfollow").isNotNull()).select("actor", "target")
 
     # Only the arrays of handles named by fresh pairs can hold their edges.
-    fresh = (edge_exists(pairs.where(F.col("last_unfollow").isNull() & F.col("first_follow").isNotNull()),
-                         users, "actor", "target")
-             .where(~F.col("has_edge"))
-             .select("actor", "target", F.col("first_follow").alias("seq")))
+    fresh = pairs.where(F.col("last_unfollow").isNull() & F.col("first_follow").isNotNull())
+    if users is not None:
+        fresh = edge_exists(fresh, users, "actor", "target")
+    fresh = fresh.where(~F.col("has_edge")).select("actor", "target", F.col("first_follow").alias("seq"))
 
     reopened_pairs = (pairs.where(F.col("last_follow") > F.col("last_unfollow"))
                       .select("actor", "target", "last_unfollow"))

@@ -58,9 +58,9 @@ class TableStore:
     def _segments(self, name: str, version: int) -> list[str]:
         """Folders of the version's completely written segments."""
         folders = [f"{self.version_dir(name, version)}/{child}" for child in self.folders(self.version_dir(name, version))]
-        return [folder for folder in folders if self._exists(f"{folder}/_SUCCESS")]
+        return [folder for folder in folders if self.has_file(f"{folder}/_SUCCESS")]
 
-    def _exists(self, path: str) -> bool:
+    def has_file(self, path: str) -> bool:
         jpath, fs = self._fs(path)
         return fs.exists(jpath)
 

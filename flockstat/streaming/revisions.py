@@ -1,11 +1,10 @@
 """Window results that late messages can still change.
 
-``SliceLog`` keeps tag counts per slice of time on disk, one delta per micro-batch.  No message is
-ever too late: it adds to its slice, and the windows over that slice are counted again.  Deltas of a part
-are summed up once there are many, so a part is read from few files.
+``SliceLog`` keeps tag counts per slice of time on disk.  No message is ever too late: it adds to its slice,
+and the windows over that slice are counted again.
 
-``PartTable`` holds the results, cut into parts of one hour of window ends.  A part is always written as a
-whole and computed from the log alone.  So a batch that is run again after a crash writes the same rows.
+Results are kept in parts of one hour of window ends.  A part is always computed as a whole and from the log
+alone, so a batch that is run again after a crash writes the same rows.
 """
 
 from __future__ import annotations
@@ -17,13 +16,10 @@ from pyspark.sql import functions as F
 
 from flockstat.operators import hashtags as H
 from flockstat.operators.durations import duration_us
-from flockstat.sources.store import TableStore
+from flockstat.sources.parts import PartLog
 
-#: Span of a part, and deltas of a part that are summed up.
+#: Span of a part.
 PART_US = 3_600_000_000
-MOST_DELTAS = 32
-
-_COUNTS = "slice long, tag string, n long"
 
 
 class Slides:
@@ -47,13 +43,16 @@ class Slides:
     def end(self, window_end: str = "window_end") -> Column:
         return F.floor(F.unix_micros(window_end) / F.lit(self.slide_us)).cast("long")
 
+    def part(self, end: Column | str) -> Column:
+        return F.floor((F.col(end) if isinstance(end, str) else end) / F.lit(self.per_part)).cast("long")
+
 
 class SliceLog:
     """Tag counts per slice, stored by part and micro-batch under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, slides: Slides):
-        self.spark, self.path, self.slides = spark, path, slides
-        self.files = TableStore(spark, path)
+        self.slides = slides
+        self.log = PartLog(spark, path, "slice long, tag string, n long", lambda rows: rows.groupBy("slice", "tag").agg(F.sum("n").alias("n")))
 
     def record(self, tags: DataFrame, batch_id: int) -> list[int]:
         """Add the ``tags`` (``arrival_ts``, ``tag``) of a micro-batch; returns their slices."""
@@ -61,58 +60,19 @@ class SliceLog:
         try:
             slices = sorted(row.slice for row in own.select("slice").distinct().collect())
             if slices:
-                self._write(own, 0, batch_id)
+                self.log.add(own.withColumn("part", self.slides.part("slice")), self.slides.parts_of(slices), batch_id)
         finally:
             own.unpersist()
-        crowded = [part for part in self.slides.parts_of(slices) if len(self._folders(part)) > MOST_DELTAS]
-        if crowded:
-            self._write(self._read(crowded), 1, batch_id)
         return slices
 
-    def _write(self, rows: DataFrame, summed: int, batch_id: int) -> None:
-        part = F.floor(F.col("slice") / F.lit(self.slides.per_part)).cast("long")
-        (rows.withColumn("part", part).withColumn("summed", F.lit(summed)).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "summed", "batch").parquet(self.path))
-
-    def _folders(self, part: int) -> list[str]:
-        """The part's latest sum and the deltas since."""
-        batches = [sorted(int(name.removeprefix("batch=")) for name in self.files.folders(f"{self.path}/part={part}/summed={summed}")) for summed in (0, 1)]
-        since = batches[1][-1] if batches[1] else -1
-        sums = [f"{self.path}/part={part}/summed=1/batch={since}"] if batches[1] else []
-        return sums + [f"{self.path}/part={part}/summed=0/batch={batch}" for batch in batches[0] if batch > since]
-
-    def _read(self, parts: Iterable[int]) -> DataFrame:
-        """Counts of the slices of some parts, one row per slice and tag."""
-        folders = [folder for part in sorted(parts) for folder in self._folders(part)]
-        stored = self.spark.read.schema(_COUNTS).parquet(*folders) if folders else self.spark.createDataFrame([], _COUNTS)
-        return stored.groupBy("slice", "tag").agg(F.sum("n").alias("n"))
-
     def window_counts(self, parts: Iterable[int]) -> DataFrame:
         """Counts of all windows that end in ``parts``, with their ``part``."""
         slides, parts = self.slides, sorted(parts)
         needed = {at for part in parts for at in range((part * slides.per_part - slides.per_window) // slides.per_part, part + 1)}
-        counts = H.counts_of_slices(self._read(needed), slides.window, slides.slide)
-        return counts.withColumn("part", F.floor(slides.end() / F.lit(slides.per_part)).cast("long")).where(F.col("part").isin(parts))
+        counts = H.counts_of_slices(self.log.read(needed), slides.window, slides.slide)
+        return counts.withColumn("part", slides.part(slides.end())).where(F.col("part").isin(parts))
 
     def last_end(self) -> int | None:
         """End of the latest window that holds a tag."""
-        parts = [int(name.removeprefix("part=")) for name in self.files.folders(self.path) if name.startswith("part=")]
-        return self._read([max(parts)]).agg(F.max("slice")).first()[0] + self.slides.per_window if parts else None
-
-
-class PartTable:
-    """Results by part of time under ``path``; ``schema`` has no ``part``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` in place of all rows of their parts."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path))
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those of some parts; none before the first were written."""
-        if not TableStore(self.spark, self.path).folders(self.path):
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, part long").parquet(self.path)
-        return (stored if parts is None else stored.where(F.col("part").isin(sorted(parts)))).drop("part")
+        parts = self.log.parts()
+        return self.log.read([max(parts)]).agg(F.max("slice")).first()[0] + self.slides.per_window if parts else None

@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flockstat.operators import hashtags as H
 from flockstat.operators import slides as S
+from flockstat.sources.parts import PartTable
 from flockstat.sources.store import TableStore, replace_text_file
-from flockstat.streaming.revisions import PartTable, SliceLog, Slides
+from flockstat.streaming.revisions import SliceLog, Slides
 
 TOP = "window_end timestamp, rank int, tag string, n long"
 COUNTS = "window_start timestamp, window_end timestamp, tag string, n long"
@@ -142,9 +143,9 @@ class SlideReports:
         changed = seen.join(before, ["slice", "tags"], "left_anti").agg(F.min("slice")).first()[0]
         fresh = slides.ends_over(slices) | set(range((slices[0] if reached is None else reached) + 1, last + 1))
         parts = slides.parts_of(fresh if changed is None else fresh | set(range(changed + 1, last + 1)))
-        ends = S.slide_ends(seen).where(F.floor(F.col("end") / F.lit(slides.per_part)).isin(sorted(parts)))
+        ends = S.slide_ends(seen).where(slides.part("end").isin(sorted(parts)))
         reports = H.render_trend_report(S.pad(ends, self.log.window_counts(parts), slides.slide, self.k))
-        self.table.replace(reports.withColumn("part", F.floor(slides.end() / F.lit(slides.per_part)).cast("long")))
+        self.table.replace(reports.withColumn("part", slides.part(slides.end())))
         _publish(self.table.read(parts), fresh, max(fresh) == last, slides, report_file, console)
 
 

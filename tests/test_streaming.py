@@ -6,9 +6,11 @@ import pytest
 
 from flockstat import schemas
 from flockstat.operators import hashtags as H
-from flockstat.operators import slides
+from flockstat.operators import follows, slides
+from flockstat.sources import parts
 from flockstat.sources.store import TableStore, replace_text_file
 from flockstat.sources.topic import MessageSink, read_topic_stream
+from flockstat.streaming import follows as follow_stream
 from flockstat.streaming import home_feed, posting, revisions, trending
 
 NOON = dt.datetime(2024, 3, 29, 12)
@@ -65,7 +67,7 @@ JOBS = [(trending.start_trending, trending.read_top), (trending.start_window_cou
 @pytest.mark.parametrize("start, read", JOBS, ids=["top", "counts", "reports"])
 @pytest.mark.parametrize("most_deltas", [1, 32])
 def test_trends_are_right_after_every_batch_and_stop(spark, tmp_path, monkeypatch, capsys, start, read, most_deltas):
-    monkeypatch.setattr(revisions, "MOST_DELTAS", most_deltas)
+    monkeypatch.setattr(parts, "MOST_DELTAS", most_deltas)
     folder, report = str(tmp_path / "trends"), tmp_path / "report.txt"
     more = {} if start is trending.start_window_counts else {"report_file": str(report)}
     assert read(spark, folder).count() == 0
@@ -73,7 +75,7 @@ def test_trends_are_right_after_every_batch_and_stop(spark, tmp_path, monkeypatc
         feed(spark, tmp_path / "topic", batch, schemas.MESSAGES, f"b{i}")
         run = lambda: finish(start(read_topic_stream(spark, f"{tmp_path}/topic/b*/*.parquet"), folder, str(tmp_path / "checkpoint"), trigger=ONCE, **more))
         with monkeypatch.context() as patch:
-            calls = break_once(patch, revisions.PartTable, "replace")  # after the counts are stored, before their result
+            calls = break_once(patch, parts.PartTable, "replace")  # after the counts are stored, before their result
             try:
                 run()
             except Exception as stopped:  # the stream wraps the error
@@ -108,7 +110,7 @@ USERS = [("ann", "Ann", ["bob", "bob", "ann", None]), ("bob", None, ["ann"]), ("
 POSTS = [[(1, "bob", "#a hi", NOON), (2, "gone", "#a", NOON), (3, None, "#a", NOON)], [(4, "bob", "#a hi", NOON), (5, "ann", None, NOON), (6, "Bob", "#b", NOON)], [(7, "dee", "#c", NOON)]]
 
 
-@pytest.mark.parametrize("step", [(TableStore, "append"), (MessageSink, "write"), (revisions.SliceLog, "record"), (revisions.PartTable, "replace")], ids=lambda s: s[1])
+@pytest.mark.parametrize("step", [(TableStore, "append"), (MessageSink, "write"), (revisions.SliceLog, "record"), (parts.PartTable, "replace")], ids=lambda s: s[1])
 def test_posts_are_stored_published_counted_and_delivered_once(spark, tmp_path, monkeypatch, step):
     users = spark.createDataFrame(USERS, "username string, name string, following array<string>")
     store, sink = TableStore(spark, str(tmp_path / "store")), MessageSink(str(tmp_path / "topic"))
@@ -139,3 +141,29 @@ def test_text_files_are_replaced(spark, tmp_path):
     for text in ["\na\n", "é\r\n", ""]:
         replace_text_file(spark, str(path), text)
         assert path.read_bytes() == text.encode() and [file.name for file in path.parent.iterdir()] == ["report.txt"]
+
+
+@pytest.mark.parametrize("broken", ["add", "replace"])
+def test_follow_updates_rewrite_only_what_changes(spark, tmp_path, monkeypatch, broken):
+    monkeypatch.setattr(parts, "MOST_DELTAS", 1)
+    users = spark.createDataFrame([(f"u{i}", f"U{i}", [f"u{i + 1}"], None, None, None) for i in range(300)] + [(None, "x", ["u1"], [], None, None), ("u7", "Twice", [], [], None, None)], schemas.USERS)
+    batches = [[(5, "follow", "u1", "u7", NOON), (1, "unfollow", "u3", "u4", NOON), (9, "follow", "u3", None, NOON)],
+               [(4, "unfollow", "u1", "u7", NOON), (2, "follow", "u3", "u4", NOON), (5, "follow", "u1", "u7", NOON), (6, "follow", "u2", "u3", NOON)],
+               [(7, "unfollow", "u7", "u8", NOON), (3, "follow", "gone", "u7", NOON)]]
+    live = follow_stream.LiveUsers(users, str(tmp_path / "users"))
+    for i, rows in enumerate(batches):
+        feed(spark, tmp_path / "log", rows, schemas.FOLLOW_LOG, f"b{i}")
+        before = {path: path.stat().st_mtime_ns for path in (tmp_path / "users").rglob("*/part=*/*.parquet")}
+        run = lambda: finish(follow_stream.start_follow_stream(spark.readStream.schema(schemas.FOLLOW_LOG).parquet(f"{tmp_path}/log/b*/*.parquet"),
+                                                               live, str(tmp_path / "checkpoint"), trigger=ONCE))
+        with monkeypatch.context() as patch:
+            break_once(patch, parts.PartLog if broken == "add" else parts.PartTable, broken)
+            with pytest.raises(Exception, match="stopped for the test"):
+                run()
+        run()
+        log = spark.createDataFrame(sum(batches[:i + 1], []), schemas.FOLLOW_LOG)
+        got = sorted(map(str, live.read().collect()))
+        assert got == sorted(map(str, follows.apply_follow_log(users, log).select(*schemas.USERS.fieldNames()).collect()))
+        same_files = [path for path, at in before.items() if path.exists() and path.stat().st_mtime_ns == at]
+        named = [{handle for _, _, *pair, _ in own if None not in pair for handle in pair} for own in batches[:i + 1]]  # each account has one part
+        assert len(before) - len(same_files) <= len(named[-1]) and len(live.now.parts()) <= len(set().union(*named))
