@@ -12,7 +12,8 @@ ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -48,10 +49,17 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Cuts a page into leaf blocks, closing elements the page leaves open."""
+    """Cuts a page into leaf blocks, closing elements the page leaves open.
 
-    def __init__(self) -> None:
+    Of classes and ids only the ``known`` words are kept, if given.
+    """
+
+    def __init__(self, known: Container[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
+        self.known = known
+        #: How deep the open elements of each tag are, and those that begin a scope.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes = [0]
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset[str]]] = [("", frozenset())]
         self.parts: list[str] = []
@@ -65,6 +73,9 @@ class BlockReader(HTMLParser):
 
     def pop(self) -> str:
         tag = self.open.pop()[0]
+        self.depths[tag].pop()
+        if tag in _SCOPES:
+            self.scopes.pop()
         self.unseen -= tag in _UNSEEN
         self.links -= tag == "a"
         return tag
@@ -79,16 +90,18 @@ class BlockReader(HTMLParser):
         if tag not in _INLINE:
             self.flush()
         if tag in _SIBLINGS:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] in _SIBLINGS[tag]:
-                    while len(self.open) > depth:
-                        self.pop()
-                elif self.open[depth][0] in _SCOPES:
-                    break
+            while (depth := max((self.depths[name][-1] for name in _SIBLINGS[tag] if self.depths[name]), default=0)) > self.scopes[-1]:
+                while len(self.open) > depth:
+                    self.pop()
         above = self.open[-1][1]
         if tag not in _INLINE:
             names = {part for key, value in attrs if key in ("class", "id", "role") and value for part in _NAME_PARTS.findall(value.lower())}
-            above = above.union({"<" + tag}, names)
+            added = {"<" + tag, *names}.difference(above)
+            added = added if self.known is None else {name for name in added if name in self.known}
+            above = above | added if added else above
+        self.depths[tag].append(len(self.open))
+        if tag in _SCOPES:
+            self.scopes.append(len(self.open))
         self.open.append((tag, above))
         self.unseen += tag in _UNSEEN
         self.links += tag == "a"
@@ -96,7 +109,7 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.flush()
-        if any(name == tag for name, _ in reversed(self.open)):
+        if self.depths[tag]:
             while self.pop() != tag:
                 pass
 
@@ -107,9 +120,9 @@ class BlockReader(HTMLParser):
                 self.linked += len(data)
 
 
-def read_blocks(html: str) -> list[Block]:
+def read_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     """The page's leaf blocks in page order."""
-    reader = BlockReader()
+    reader = BlockReader(known)
     reader.feed(html)
     reader.close()
     reader.flush()
@@ -188,7 +201,7 @@ def train(pages: list[tuple[str, list[int]]], rounds: int = 60, rate: float = 0.
 
 def main_text(field: BlockField, html: str) -> str:
     """The page's main blocks, joined by an empty line."""
-    blocks = read_blocks(html)
+    blocks = read_blocks(html, field.index)
     return "\n\n".join(block.text for block, label in zip(blocks, field.decode(blocks)) if label)
 
 

@@ -32,6 +32,9 @@ SPAN_WORDS = 5
 #: Words on either side of a digit, @ sign or its like that the field looks at.
 CONTEXT_WORDS = 4
 
+#: Characters before a span in which the name of a secret is looked for.
+NAME_CHARS = 100
+
 #: Words of a stretch, at most; a longer one is read in parts that overlap.
 STRETCH_WORDS = 64
 
@@ -77,17 +80,27 @@ _WORD = re.compile(r"[^\s|]+")
 _EDGES = "\"'`.,;:!?*$%&#()[]{}<>="
 _NAMES = r"(?i:token|secret|passw|api.?key|access.?key|credential|bearer)"
 _SECRET_NAMES, _ASSIGNED = re.compile(_NAMES), re.compile(_NAMES + r"\w*\s*[:=]\s*$")
+_SEPARATORS = re.compile(r"[\s\[\]()]+")
 _TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]| dot |" + _NAMES)
 
 
+def is_address(span: str) -> bool:
+    """Whether a lower-case span is an email address, also one with its signs spelt out."""
+    local, _, host = span.partition("@")
+    if local and "." in host[1:-1] and " " not in span:
+        return True
+    words = [word for word in _SEPARATORS.split(span.replace("@", " @ ")) if word]
+    return len(words) >= 5 and len(words) % 2 == 1 and words[1] in ("@", "at") and set(words[3::2]) == {"dot"}
+
+
 def _features(span: str, before: str, n_words: int) -> list[float]:
     """What the field looks at in a candidate span and the word before it."""
     digits, letters = sum("0" <= c <= "9" for c in span), sum(c.isalpha() for c in span)
-    bare, low = span.replace(" ", ""), span.lower()
+    bare = span.replace(" ", "")
     solid = n_words == 1 and bare.isalnum() and bare.isascii()
     plain = not letters and all(c in "0123456789 ()+-./" for c in span)
     return [
-        1.0, n_words - 1, float("@" in span), float(bool(re.fullmatch(r"\S+ ?[\[(]?(@|at)[\])]? ?\S+( ?[\[(]?dot[\])]? ?\S+)+|\S+@\S+\.\S+", low))),
+        1.0, n_words - 1, float("@" in span), float(is_address(span.lower())),
         float(plain and 9 <= digits <= 12 and span[0] in "+(0123456789"), float(plain and 13 <= digits <= 19 and luhn(_digits(span))),
         float(plain and 13 <= digits <= 19), float(bool(re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", span))),
         float(solid and digits > 0 and letters > 0 and len(bare) >= 20), float(solid and letters > 0 and digits > 0 and len(bare) < 20),
@@ -101,7 +114,7 @@ def _candidates(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int
     """Spans of up to ``SPAN_WORDS`` words: first word, end word, start, end; and their features."""
     found, rows = [], []
     for first in range(len(words)):
-        before = text[words[max(0, first - 2)][0]:words[first][0]]
+        before = text[max(words[max(0, first - 2)][0], words[first][0] - NAME_CHARS):words[first][0]]
         for last in range(first, min(len(words), first + SPAN_WORDS)):
             start, end = words[first][0], words[last][1]
             while start < end and text[start] in _EDGES and text[start] != "(":
