@@ -34,13 +34,13 @@ from flockstat.operators.ordering import top_k_within
 from flockstat.session import ship_package
 
 #: Words of a phrase, least occurrences and shards of the first round.
-LONGEST, SUPPORT, SHARDS = 4, 30, 10
+LONGEST, SUPPORT, SHARDS = 4, 30, 5
 
 #: Share (in hundredths) of a phrase's occurrences inside one longer phrase from which on it is left out.
 ABSORBED = 80
 
 #: Words counted together inside a task, and bits of a bitmap at most (32 MB).
-CHUNK_WORDS, BITMAP_BITS = 4_000_000, 1 << 28
+CHUNK_WORDS, BITMAP_BITS = 2_000_000, 1 << 28
 
 _BREAK = b"\xff"  # never part of UTF-8
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
