@@ -1,10 +1,10 @@
 """Rule-based quality filter: counts of the text, then an n-gram likelihood ratio.
 
 The n-grams are words and adjacent word pairs.  Two multinomials, one of trusted texts and one of the
-whole corpus, give each n-gram a log-likelihood ratio; a document's verdict is its mean ratio
-against a fixed threshold.  Every n-gram has its own count, so the model grows with the corpus and
-ratios mean the same at any size.  Once there are too many ratios to broadcast, they
-meet the documents' n-grams by a shuffle.  Everything is built-in column functions.
+whole corpus, give each n-gram a log-likelihood ratio; a document is judged by its mean ratio.  N-grams are hashed
+to shared counts, whose number grows with the corpus, but slowly, so that the ratios can be broadcast.  The more n-grams
+share a count, the closer all ratios come to 0.  So the threshold is not fixed: it lies where nearly all trusted
+texts pass that were held out of the counts.  Everything is built-in column functions.
 
 Null texts count as empty.  Every input row gives one row; extra columns are ignored.
 """
@@ -16,19 +16,22 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockstat.llm.common import let, read_table, stored
+from flockstat.llm.common import id_remainder, let, read_table, stored
 
 #: Occurrences added to each n-gram, of which trusted texts get their share: rare n-grams say little.
 PRIOR = 4
 
-#: Ratio of an n-gram that occurs once, in a text that is not trusted.
-UNKNOWN_RATIO = math.log(PRIOR / (PRIOR + 1))
+#: Shared counts are the fourth root of the corpus's bytes, times this, as a power of two, but never fewer than these.
+BUCKETS_PER_ROOT, LEAST_BUCKETS = 2_500, 1 << 18
 
-#: Rows of a table that is broadcast, at most.
-BROADCAST_ROWS = 1_000_000
+#: One in this many trusted documents is held out to set the threshold.
+HELD_OUT = 5
+
+#: Share of held-out trusted documents below the threshold, before it is lowered by ``MARGIN`` of their median's distance.
+LOWEST, MARGIN = 0.01, 0.1
 
-#: Least mean log-likelihood ratio per n-gram of a kept document.
-THRESHOLD = -0.25
+#: Trusted ids that are broadcast, at most.
+BROADCAST_ROWS = 1_000_000
 
 #: Fewest words, and the greatest share (in hundredths) of words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 20, 30
@@ -71,58 +74,61 @@ def _counts(text: Column, words: Column) -> list[Column]:
         _repeated_words(words).alias("n_repeat_words")]
 
 
-def _ngrams(words: Column, buckets: int | None) -> Column:
-    """Hash of every word and of every pair of adjacent words, modulo ``buckets`` if given."""
-    fold = lambda found: F.pmod(found, F.lit(buckets)) if buckets else found
-    return F.concat(F.transform(words, lambda w: fold(F.xxhash64(w))),
-                    F.transform(words, lambda w, i: fold(F.xxhash64(w, F.get(words, i + 1)))))
+def _ngrams(words: Column, buckets: int) -> Column:
+    """Count that every word and every pair of adjacent words belongs to; the last word's pair is with the end."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.concat(
+        F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets))),
+        F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(buckets)))))
 
 
-def _small_broadcast(table: DataFrame, most: int) -> DataFrame:
-    """``table``, marked for broadcast if it has up to ``most`` rows."""
-    return F.broadcast(table) if table.count() <= most else table
+def bucket_count(docs: DataFrame) -> int:
+    """How many counts the n-grams of ``docs`` share."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return max(LEAST_BUCKETS, 1 << round(math.log2(BUCKETS_PER_ROOT * size**0.25)))
 
 
-def _keyed_ngrams(docs: DataFrame, buckets: int | None, *columns: str) -> DataFrame:
-    """``key``, the hash of a row's id and text, the ``columns`` and ``ngram``, for every n-gram."""
-    found = let(text_words(F.coalesce(F.col("text"), F.lit(""))), lambda words: _ngrams(words, buckets))
-    return docs.select(F.xxhash64("doc_id", "text").alias("key"), *columns, F.explode(found).alias("ngram"))
+def _small_broadcast(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it is small enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``ngram`` and ``ratio``, the log-likelihood ratio of trusted texts to all of ``docs``.
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """``ngram`` and ``ratio``, the log-likelihood ratio of trusted texts to all of ``docs``, for every n-gram that occurs.
 
-    ``trusted`` lists the ``doc_id`` of trusted texts.  N-grams that occur once, in a text that is not
-    trusted, are left out: their ratio is always ``UNKNOWN_RATIO``.  Without trusted texts all ratios are 0.
+    ``trusted`` lists the ``doc_id`` of trusted texts.  Without any, all ratios are 0.
     """
-    ids = _small_broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), broadcast_rows)
-    marked = docs.join(ids, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
-    counts = stored(_keyed_ngrams(marked, buckets, "trusted").groupBy("ngram").agg(
+    ids = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    marked = docs.join(_small_broadcast(ids), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
+    ngrams = let(text_words(F.coalesce(F.col("text"), F.lit(""))), lambda words: _ngrams(words, buckets))
+    counts = stored(marked.select("trusted", F.explode(ngrams).alias("ngram")).groupBy("ngram").agg(
         F.count("*").alias("corpus"), F.sum("trusted").alias("target")), "ngram-counts")
     corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
-    if not target:
-        return counts.select("ngram", F.lit(0.0).alias("ratio"))
-    share = target / corpus
-    ratio = F.log((F.col("target") + PRIOR * share) / (share * (F.col("corpus") + PRIOR)))
-    return counts.where("corpus > 1 or target > 0").select("ngram", ratio.alias("ratio"))
+    share = (target or 0) / (corpus or 1)
+    ratio = F.log((F.col("target") + PRIOR * share) / (share * (F.col("corpus") + PRIOR))) if share else F.lit(0.0)
+    return counts.select("ngram", ratio.cast("float").alias("ratio"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int | None = None,
-          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> DataFrame:
     """Counts, mean likelihood ratio and verdict for every row of ``docs``.
 
-    With ``buckets``, n-grams share that many counts.
+    Without trusted documents to hold out, all rows that pass the fixed rules are kept.
     """
-    ratios = _small_broadcast(likelihood_ratios(docs, trusted, buckets, broadcast_rows), broadcast_rows)
-    scores = (_keyed_ngrams(docs, buckets).join(ratios, "ngram", "left")
-              .groupBy("key").agg(F.avg(F.coalesce("ratio", F.lit(UNKNOWN_RATIO))).alias("ratio")))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    text = F.coalesce(F.col("text"), F.lit(""))
+    buckets = buckets or bucket_count(docs)
+    held_out = id_remainder("doc_id", HELD_OUT) == 0
+    ratios = likelihood_ratios(docs, trusted.where(~held_out), buckets)
+    text, key = F.coalesce(F.col("text"), F.lit("")), F.xxhash64("doc_id", "text").alias("key")
+    ngrams = let(text_words(text), lambda words: _ngrams(words, buckets))
+    # The key is hashed before the rows multiply.
+    means = docs.select(key, ngrams.alias("ngrams")).select("key", F.explode("ngrams").alias("ngram")).join(F.broadcast(ratios), "ngram").groupBy("key").agg(F.avg("ratio").alias("ratio"))
     found = let(text_words(text), lambda words: F.struct(*_counts(text, words)))
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", found.alias("found")).select("key", "doc_id", "found.*")
+    rows = docs.select(key, "doc_id", found.alias("found")).select("key", "doc_id", "found.*")
+    scored = stored(rows.join(means, "key", "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0))), "ngram-scores")
+    known = scored.where(F.col("n_words") >= LEAST_WORDS).join(trusted.where(held_out).select("doc_id").distinct(), "doc_id", "left_semi")
+    low, middle = known.agg(F.percentile_approx("ratio", F.lit(LOWEST)), F.percentile_approx("ratio", F.lit(0.5))).first()
+    threshold = float("-inf") if low is None else low - MARGIN * (middle - low)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return rows.join(scores, "key", "left").select(
-        "doc_id", *counts, failed.alias("base_failed"), (~failed & (F.coalesce("ratio", F.lit(0.0)) >= threshold)).alias("kept"), "ratio")
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("ratio") >= threshold)).alias("kept"), "ratio")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
