@@ -46,7 +46,7 @@ class Capacity:
     tokens: int = 4096
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     rule: str = "norm"
 
     def limits(self) -> np.ndarray:
