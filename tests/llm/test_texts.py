@@ -4,10 +4,13 @@ import hashlib
 import itertools
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flockstat.llm import components, decontamination, html_text, line_dedup, personal_data, quality_classifier, quality_rules, simhash, toxicity
@@ -121,13 +124,27 @@ def test_quality_counts_match_plain_counts(spark):
         assert not (row.base_failed and row.kept)
 
 
-@pytest.mark.parametrize("size, broadcast_rows", [("sf0.01", 10), ("sf0.1", 10_000_000)])
-def test_quality_verdicts_agree_with_labels_at_any_size(spark, data_dir, size, broadcast_rows):
+@pytest.mark.parametrize("size, buckets", [("sf0.01", None), ("sf0.1", None), ("sf0.1", 1 << 14), ("sf0.1", 1 << 20)])
+def test_quality_verdicts_agree_with_labels_however_many_ngrams_share_a_count(spark, data_dir, size, buckets):
     docs, labels = (spark.read.parquet(f"{data_dir}/{size}/{name}.parquet") for name in ("documents", "labels"))
-    judged = quality_rules.judge(docs, quality_rules.trusted_documents(labels), broadcast_rows=broadcast_rows)
+    judged = quality_rules.judge(docs, quality_rules.trusted_documents(labels), buckets).cache()
     shares = {row.quality: row.kept for row in judged.where("not base_failed").join(labels, "doc_id")
-              .groupBy("quality").agg({"kept": "count_if"}).toDF("quality", "kept").collect()}
-    assert judged.count() == docs.count() and shares[0] == 0 and shares[1] > 0.3 * docs.count()
+              .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert judged.count() == docs.count() and shares[0] <= 0.01 and shares[1] >= 0.99
+
+
+def test_likelihood_ratios_match_a_plain_calculation(spark):
+    rng = random.Random(16)
+    texts, buckets = [words(rng, rng.randint(0, 30)) for _ in range(60)], 1 << 40
+    docs = frame(spark, texts)
+    trusted = [i for i in range(1, 61) if i % 3 == 0]
+    got = {row.ngram: row.ratio for row in quality_rules.likelihood_ratios(docs, docs.where("doc_id % 3 = 0"), buckets).collect()}
+    parts = [text.split() for text in texts]
+    ngrams = [[(w,) for w in own] + list(itertools.pairwise([*own, None] if own else [])) for own in parts]
+    corpus, target = Counter(itertools.chain(*ngrams)), Counter(itertools.chain(*(ngrams[i - 1] for i in trusted)))
+    share = target.total() / corpus.total()
+    want = [np.log((target[g] + 4 * share) / (share * (n + 4))) for g, n in corpus.items()]
+    assert len(got) == len(want) and np.allclose(sorted(got.values()), sorted(want), atol=1e-5)
 
 
 def test_repeated_lines_keep_the_first_of_each_group(spark):
@@ -237,7 +254,49 @@ def test_html_blocks_and_held_out_pages(spark):
     html = "<nav><a>Home</a></nav><article><h1>A &amp;\n b</h1><p>One<br>two<p>Three &lt;x&gt;<script>no()</script></article><footer>&copy; us</footer>"
     rows = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "", ""), (4, "v", "<p")], "page_id long, url string, html string")
     got = {row.page_id: (row.text, row.n_chars) for row in html_text.extract(rows, field).collect()}
-    assert got == {1: ("A & b\n\nOne two\n\nThree <x>", 25), 2: ("", 0), 3: ("", 0), 4: ("", 0)} or got[4][0] == "<p"
+    assert got == {1: ("A & b\n\nOne two\n\nThree <x>", 25), 2: ("", 0), 3: ("", 0), 4: ("<p", 2)}
+
+
+def test_the_likeliest_labels_are_the_best_of_all():
+    rng = np.random.default_rng(17)
+    field, (html, _) = html_text.train(labelled_pages(20), rounds=5), labelled_pages(1, seed=3)[0]
+    blocks = html_text.read_blocks(html)[:9]
+    for _ in range(20):
+        field.weights, field.change = rng.normal(size=field.weights.shape), 3 * rng.normal(size=(2, 2))
+        scores = field.emissions(field.rows(blocks))
+        total = lambda labels: sum(scores[i, label] for i, label in enumerate(labels)) + sum(field.change[a, b] for a, b in itertools.pairwise(labels))
+        assert np.isclose(total(field.decode(blocks)), max(map(total, itertools.product((0, 1), repeat=len(blocks)))))
+
+
+def test_spans_are_the_best_segmentation_of_all():
+    rng = np.random.default_rng(18)
+    text = "call 12 a@b.c now 3"
+    places = [word.span() for word in re.finditer(r"\S+", text)]
+    found, rows = personal_data._candidates(text, places)
+
+    def best(at, scores):
+        """Greatest score of the words from ``at`` on, and its spans."""
+        ways = [best(at + 1, scores)] if at < len(places) else [(0.0, [])]
+        for i, (first, end, start, stop) in enumerate(found):
+            if first == at:
+                score, spans = best(end, scores)
+                ways.append((score + scores[i].max(), [(personal_data.KINDS[scores[i].argmax()], start, stop), *spans]))
+        return max(ways)
+
+    for _ in range(30):
+        field = personal_data.SpanField(rng.normal(size=(len(rows[0]), len(personal_data.KINDS))) - 0.5)
+        assert field.decode(text, places) == best(0, np.array(rows) @ field.weights)[1]
+
+
+def test_odd_pages_and_texts_take_linear_time():
+    field, spans = html_text.train(labelled_pages(20), rounds=5), personal_data.train(personal_data.invented_sentences(50), rounds=5)
+    start = time.process_time()
+    html_text.main_text(field, "<b>" * 200_000 + "</i>" * 200_000)
+    html_text.main_text(field, "<div><p>" + "<b>" * 50_000 + "<p></p>" * 50_000)
+    html_text.main_text(field, "".join(f"<div class=x{i:x}y>a" for i in range(20_000)))
+    personal_data.find_spans(spans, "a1at" + "xdotx" * 220 + " zz yy")
+    personal_data.find_spans(spans, "token" * 100_000 + " = 5")
+    assert time.process_time() - start < 20
 
 
 def test_classifiers_separate_held_out_rows(spark):
