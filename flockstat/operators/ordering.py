@@ -34,11 +34,13 @@ def number_in_buckets(df: DataFrame, order: Sequence[Column], bucket: str, by: S
     if sizes is None:
         sizes = df.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy(*by).orderBy(F.desc(bucket)).rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*[F.col(c).alias(f"__{c}") for c in [*by, bucket]], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
-    inside = df.withColumn(pos, F.row_number().over(Window.partitionBy(*by, bucket).orderBy(*order)))
-    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in [*by, bucket]]
-    return (inside.join(before, same).withColumn(pos, F.col(pos) + F.col("__before"))
-            .drop(bucket, "__before", *[f"__{c}" for c in [*by, bucket]]))
+    # One key for the window and the join, so that rows are shuffled once.  Within it, nulls are equal.
+    group = F.struct(*by, bucket).alias("__group")
+    before = sizes.select(group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    others = [c for c in df.columns if c not in (*by, bucket)]
+    inside = df.select(group, *others).withColumn(pos, F.row_number().over(Window.partitionBy("__group").orderBy(*order)))
+    columns = [F.col("__group")[c].alias(c) if c in by else F.col(c) for c in df.columns if c not in (bucket, pos)]
+    return inside.join(before, "__group").select(*columns, (F.col(pos) + F.col("__before")).alias(pos))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),

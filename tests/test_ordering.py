@@ -45,3 +45,10 @@ def test_whole_table_positions(spark):
     assert {r.id: r.pos for r in spread.collect()} == want
     bucketed = ordering.number_in_buckets(df.withColumn("b", F.col("v")), [F.desc("v"), F.desc("id")], "b")
     assert {r.id: r.pos for r in bucketed.collect()} == want
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    rows = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id"), (F.col("id") / 10).cast("int").alias("tens"))
+    numbered = ordering.number_in_buckets(rows.hint("merge"), [F.desc("id")], "tens", by=["g"])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(__group") + plan.count("BroadcastExchange") == 2  # the rows, and the sizes they meet
