@@ -212,3 +212,18 @@ def rising_hashtags(counts: DataFrame, slide: str = "1 minute", k: int = 10) ->
               .withColumn("delta", F.col("n") - F.col("prev_n")))
     top = top_k_within(joined, [F.desc("delta"), F.desc("n"), F.asc("tag")], ["window_end"], k, pos="rank")
     return top.select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n", "prev_n", "delta")
+
+
+def trending_periods(top: DataFrame, slide: str = "1 minute") -> DataFrame:
+    """Every unbroken run of windows in which a tag is among ``top`` (``window_end, rank, tag, n``).
+
+    ``tag, first_window_end, last_window_end, windows, best_rank, peak_n``.  A tag has one row per window at most, so
+    even one that is always there is a short group.
+    """
+    end = F.unix_micros("window_end") / F.lit(duration_us(slide))
+    # Within a run, the end and the row number grow alike.
+    run = (end - F.row_number().over(Window.partitionBy("tag").orderBy("window_end"))).cast("long")
+    runs = top.withColumn("__run", run).groupBy("tag", "__run").agg(
+        F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end"), F.count("*").alias("windows"),
+        F.min("rank").alias("best_rank"), F.max("n").alias("peak_n"))
+    return runs.drop("__run")

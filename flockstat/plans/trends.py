@@ -263,3 +263,21 @@ SELECT window_end,
        chr(10) || 'Top 10 hashtags:' || chr(10)
          || string_agg('(' || CAST(n AS VARCHAR) || ',' || tag || ')' || chr(10), '' ORDER BY rank) AS report
 FROM padded GROUP BY window_end"""
+
+
+def trending_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period a tag stayed among the ten most used, with its best rank and highest count."""
+    return H.trending_periods(sliding_top_hashtags(spark, root), SLIDE)
+
+
+TRENDING_PERIODS_SQL = f"""WITH {TOPIC_TAGS}{SLIDING_COUNTS},
+top AS (
+  SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS rank, tag, n FROM sliding QUALIFY rank <= 10
+),
+begun AS (
+  SELECT *, lag(window_end) OVER (PARTITION BY tag ORDER BY window_end) IS DISTINCT FROM window_end - INTERVAL 1 MINUTE AS begins FROM top
+),
+runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY tag ORDER BY window_end) AS run FROM begun)
+SELECT tag, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
+       CAST(min(rank) AS INTEGER) AS best_rank, max(n) AS peak_n
+FROM runs GROUP BY tag, run"""

@@ -24,6 +24,7 @@ CASES = [
     ("rising_hashtags", trends.RISING_HASHTAGS_SQL),
     ("new_hashtags", trends.NEW_HASHTAGS_SQL),
     ("padded_top_hashtags", trends.PADDED_TOP_HASHTAGS_SQL),
+    ("trending_periods", trends.TRENDING_PERIODS_SQL),
 ]
 
 
