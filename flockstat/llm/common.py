@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ SLICE_CHARS = 4_000_000
 #: Session setting that removes a query's shuffle files when it ends.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folder of every stored step that may still be read.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of ``root`` with the schema stored in its files; also readies Python workers."""
@@ -41,7 +45,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    step = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the folders that ``stored`` wrote for ``steps``; nothing may read these any more.
+
+    Other DataFrames are left alone.
+    """
+    for step in steps:
+        if path := _FOLDERS.pop(step, None):
+            context = step.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def id_remainder(doc_id: str | Column, divisor: int) -> Column:

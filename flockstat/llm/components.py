@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.llm.common import stored
+from flockstat.llm.common import discard, stored
 
 
 def _fingerprint(links: DataFrame) -> tuple:
@@ -42,5 +42,6 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
-        links = stored(_hand_over(_hand_over(links, larger=True), larger=False), "links")
+        last, links = links, stored(_hand_over(_hand_over(links, larger=True), larger=False), "links")
+        discard(last)
     return links
