@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm import decontamination, line_dedup, packing, quality_classifier, simhash
-from flockstat.llm.common import id_remainder, read_table, stored
+from flockstat.llm.common import discard, id_remainder, read_table, stored
 from flockstat.llm.tokens import read_vocabulary, tokenizer_file
 
 
@@ -67,5 +67,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``root``."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), "corpus-" + name.replace(" ", "-"))
+        last, docs = docs, stored(stage(spark, docs, root), "corpus-" + name.replace(" ", "-"))
+        discard(last)
     return docs
