@@ -28,10 +28,14 @@ This turns a sequential replay into grouped aggregates and joins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockstat.operators.graph import edge_exists
+from flockstat.operators.graph import edge_exists, follow_edges
+from flockstat.operators.ordering import number_in_buckets
+
+#: Commands of one pair are put in order by so many sequence numbers at a time.
+SEQ_SPAN = 1_000_000
 
 
 def _empty_handles() -> Column:
@@ -159,3 +163,58 @@ def apply_unfollows(users: DataFrame, log: DataFrame) -> DataFrame:
     """The users snapshot after only the unfollow commands (order and repeats do not matter)."""
     removed = clean_commands(log, ("unfollow",)).select("actor", "target").distinct()
     return apply_effects(users, removed, None)
+
+
+def _turns(users: DataFrame, log: DataFrame, standing: DataFrame, span: int) -> DataFrame:
+    """Commands that begin or end an edge: ``seq, op, actor, target, issued_at, part, stood``.
+
+    ``stood`` tells whether the edge was there before the log.  A command changes something if the
+    pair's previous one was of the other kind.  That one is looked up within ``span`` sequence
+    numbers, or is the last one of the pair's part before, so a busy pair is never sorted in one task.
+    """
+    pair = ["actor", "target"]
+    handles = users.where(F.col("username").isNotNull()).select("username").distinct()
+    known = [handles.select(F.col("username").alias(c), F.lit(True).alias(f"{c}_known")) for c in pair]
+    commands = (log.where(F.col("op").isin("follow", "unfollow") & F.col("actor").isNotNull() & F.col("target").isNotNull())
+                .select("seq", "op", *pair, "issued_at").dropDuplicates(["seq"])
+                .join(known[0], "actor", "left").join(known[1], "target", "left")
+                .where("actor_known OR target_known").drop("actor_known", "target_known")
+                .withColumn("part", F.floor(F.col("seq") / span)))
+    last = commands.groupBy(*pair, "part").agg(F.max_by("op", "seq").alias("last"))
+    before = last.withColumn("before", F.lag("last").over(Window.partitionBy(*pair).orderBy("part"))).drop("last")
+    stood = standing.select(F.col("follower").alias("actor"), F.col("followee").alias("target"), F.lit(True).alias("stood"))
+    inside = commands.withColumn("previous", F.lag("op").over(Window.partitionBy(*pair, "part").orderBy("seq")))
+    at_first = F.when(F.col("stood"), F.lit("follow")).otherwise(F.lit("unfollow"))
+    return (inside.join(before, [*pair, "part"]).join(stood, pair, "left")
+            .where(F.col("op") != F.coalesce("previous", "before", at_first))
+            .select("seq", "op", *pair, "issued_at", "part", F.coalesce("stood", F.lit(False)).alias("stood")))
+
+
+def follow_history(users: DataFrame, log: DataFrame, span: int = SEQ_SPAN) -> DataFrame:
+    """Every unbroken period in which an edge stood, from the state before the log to the one after it.
+
+    ``follower, followee, period, began_seq, began_at, ended_seq, ended_at``: the beginning is null
+    for edges older than the log, the end for those that still stand.  The graph as of a moment is
+    the periods that began before it and had not ended.
+
+    Beginnings and ends of a pair alternate, so the n-th end closes the n-th period and no row has
+    to look for its counterpart.
+    """
+    from flockstat.session import new_workspace
+
+    standing = follow_edges(users).select("follower", "followee")
+    stored_at = new_workspace(users.sparkSession, "follow-turns")
+    _turns(users, log, standing, span).write.parquet(stored_at)
+    turns = users.sparkSession.read.parquet(stored_at).withColumn("part", -F.col("part"))
+    numbered = number_in_buckets(turns, [F.asc("seq")], "part", ["actor", "target", "op"])
+    begins = F.col("op") == "follow"
+    moment = F.struct("seq", "issued_at")
+    changes = numbered.select(
+        F.col("actor").alias("follower"), F.col("target").alias("followee"),
+        (F.col("pos") + F.when(begins & F.col("stood"), 1).otherwise(0)).cast("int").alias("period"),
+        F.when(begins, moment).alias("began"), F.when(~begins, moment).alias("ended"))
+    older = standing.withColumn("period", F.lit(1))
+    periods = changes.unionByName(older, allowMissingColumns=True).groupBy("follower", "followee", "period").agg(
+        F.max("began").alias("began"), F.max("ended").alias("ended"))
+    return periods.select("follower", "followee", "period", F.col("began.seq").alias("began_seq"), F.col("began.issued_at").alias("began_at"),
+                          F.col("ended.seq").alias("ended_seq"), F.col("ended.issued_at").alias("ended_at"))

@@ -227,3 +227,40 @@ def trending_periods(top: DataFrame, slide: str = "1 minute") -> DataFrame:
         F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end"), F.count("*").alias("windows"),
         F.min("rank").alias("best_rank"), F.max("n").alias("peak_n"))
     return runs.drop("__run")
+
+
+def related_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags closest to each tag by use in the same tweets: ``tag, rank, related, together, closeness``.
+
+    ``closeness`` is the share of tweets with either tag that hold both.  Each pair of tags is counted
+    in one order only, with map-side combining, and turned round after the count.
+    """
+    sets = tweets.select(F.array_sort(F.array_distinct(hashtags_of("text"))).alias("tags"))
+    n = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = (sets.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("at", "a"))
+             .select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    counted = (pairs.join(n.select(F.col("tag").alias("a"), F.col("n").alias("n_a")), "a")
+               .join(n.select(F.col("tag").alias("b"), F.col("n").alias("n_b")), "b")
+               .withColumn("closeness", F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together"))))
+    ways = F.explode(F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("related")),
+                             F.struct(F.col("b").alias("tag"), F.col("a").alias("related")))).alias("way")
+    both = counted.select(ways, "together", "closeness").select("way.*", "together", "closeness")
+    top = top_k_within(both, [F.desc("closeness"), F.asc("related")], ["tag"], k, pos="rank")
+    return top.select("tag", F.col("rank").cast("int").alias("rank"), "related", "together", "closeness")
+
+
+def hashtag_spread(uses: DataFrame, edges: DataFrame) -> DataFrame:
+    """How many authors of each tag took it up after an account they follow: ``tag, authors, reached``.
+
+    ``uses`` has ``tag, username, created_ts``; ``edges`` the distinct ``follower, followee`` pairs.
+    Uses shrink to one row per tag and author before they meet the follow graph, and then meet by
+    tag and account together, so a tag that everybody uses is spread over all tasks.
+    """
+    first = uses.where(F.col("username").isNotNull()).groupBy("tag", "username").agg(F.min("created_ts").alias("since"))
+    sources = first.select("tag", F.col("username").alias("followee"), F.col("since").alias("earlier"))
+    reached = (first.join(edges.withColumnRenamed("follower", "username"), "username")
+               .join(sources, ["tag", "followee"]).where("earlier < since")
+               .select("tag", "username", F.lit(1).alias("hit")).distinct())
+    return first.join(reached, ["tag", "username"], "left").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("authors"), F.count("hit").alias("reached"))

@@ -85,3 +85,36 @@ FROM kept"""
 APPLY_FOLLOW_LOG_SQL = _follow_log_sql("'follow', 'unfollow'")
 APPLY_FOLLOWS_ONLY_SQL = _follow_log_sql("'follow'")
 APPLY_UNFOLLOWS_ONLY_SQL = _follow_log_sql("'unfollow'")
+
+
+def follow_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each follow edge began and ended, by the command log."""
+    use_utc(spark)
+    return FO.follow_history(scan_table(spark, root, "users"), scan_table(spark, root, "follow_log"))
+
+
+FOLLOW_HISTORY_SQL = """
+WITH e AS (
+  SELECT DISTINCT follower, followee FROM (
+    SELECT username AS follower, unnest(following) AS followee FROM users
+    UNION ALL SELECT unnest(followers) AS follower, username AS followee FROM users
+  ) WHERE follower IS NOT NULL AND followee IS NOT NULL
+),
+c AS (
+  SELECT DISTINCT seq, op, actor AS follower, target AS followee, timezone('UTC', issued_at) AS moment FROM follow_log
+  WHERE op IN ('follow', 'unfollow') AND actor IS NOT NULL AND target IS NOT NULL
+    AND (actor IN (SELECT username FROM users) OR target IN (SELECT username FROM users))
+  UNION ALL SELECT NULL, 'follow', follower, followee, NULL FROM e
+),
+turns AS (
+  SELECT * FROM c QUALIFY op <> coalesce(lag(op) OVER (PARTITION BY follower, followee ORDER BY seq NULLS FIRST), 'unfollow')
+),
+spans AS (
+  SELECT follower, followee, op, seq AS began_seq, moment AS began_at,
+         lead(seq) OVER w AS ended_seq, lead(moment) OVER w AS ended_at
+  FROM turns WINDOW w AS (PARTITION BY follower, followee ORDER BY seq NULLS FIRST)
+)
+SELECT follower, followee,
+       CAST(row_number() OVER (PARTITION BY follower, followee ORDER BY began_seq NULLS FIRST) AS INTEGER) AS period,
+       began_seq, began_at, ended_seq, ended_at
+FROM spans WHERE op = 'follow'"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flockstat.functions.times import parse_created_at
 from flockstat.operators import hashtags as H
 from flockstat.operators import slides
+from flockstat.operators.graph import following_edges
 from flockstat.plans.sqlparts import SLIDING_COUNTS, TOPIC_TAGS, TOPIC_TEXTS, TWEET_TAGS
 from flockstat.session import use_utc
 from flockstat.sources.tables import scan_table
@@ -281,3 +282,46 @@ runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY tag ORDER B
 SELECT tag, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
        CAST(min(rank) AS INTEGER) AS best_rank, max(n) AS peak_n
 FROM runs GROUP BY tag, run"""
+
+
+def related_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tags most closely tied to each tag by use in the same stored tweets."""
+    return H.related_hashtags(scan_table(spark, root, "tweets"), TOP_K)
+
+
+RELATED_HASHTAGS_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS tweet, text FROM tweets),
+tags AS (SELECT DISTINCT tweet, unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) AS tag FROM numbered),
+n AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag),
+pairs AS (
+  SELECT a.tag, b.tag AS related, count(*) AS together
+  FROM tags a JOIN tags b ON a.tweet = b.tweet AND a.tag <> b.tag GROUP BY ALL
+),
+close AS (
+  SELECT p.*, together / (x.n + y.n - together) AS closeness
+  FROM pairs p JOIN n x ON x.tag = p.tag JOIN n y ON y.tag = p.related
+)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY closeness DESC, related) AS INTEGER) AS rank, related, together, closeness
+FROM close QUALIFY rank <= 10"""
+
+
+def hashtag_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors of each tag used it after an account they follow."""
+    use_utc(spark)
+    tweets = scan_table(spark, root, "tweets").select("username", parse_created_at("created_at").alias("created_ts"), "text")
+    uses = H.explode_hashtags(tweets.where("username IS NOT NULL AND created_ts IS NOT NULL"), keep=["username", "created_ts"])
+    return H.hashtag_spread(uses, following_edges(scan_table(spark, root, "users")))
+
+
+HASHTAG_SPREAD_SQL = f"""WITH {TWEET_TAGS},
+first_uses AS (
+  SELECT tag, username, min(created_ts) AS since FROM tweet_tags
+  WHERE username IS NOT NULL AND created_ts IS NOT NULL GROUP BY tag, username
+),
+followed AS (SELECT DISTINCT username, unnest(following) AS followee FROM users),
+reached AS (
+  SELECT DISTINCT a.tag, a.username FROM first_uses a
+  JOIN followed f ON f.username = a.username JOIN first_uses b ON b.tag = a.tag AND b.username = f.followee AND b.since < a.since
+)
+SELECT tag, count(*) AS authors, count(r.username) AS reached
+FROM first_uses u LEFT JOIN reached r USING (tag, username) GROUP BY tag"""

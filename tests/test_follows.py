@@ -5,6 +5,7 @@ import os
 import pytest
 
 from flockstat.operators import follows as FO
+from flockstat.operators.graph import follow_edges
 from flockstat.plans import follows
 from flockstat.sources.tables import scan_table
 from tests.replay import replay_follow_log
@@ -73,9 +74,33 @@ def test_golden_cases(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job", ["apply_follow_log", "apply_follows_only", "apply_unfollows_only"])
+@pytest.mark.parametrize("job", ["apply_follow_log", "apply_follows_only", "apply_unfollows_only", "follow_history"])
 def test_matches_sql(spark, data_dir, folder, job):
     from tests.sqlcheck import assert_same_rows
 
     root = os.path.join(data_dir, folder)
     assert_same_rows(getattr(follows, job)(spark, root), root, getattr(follows, job.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_ends_in_the_graph_after_the_log(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    users, log = scan_table(spark, root, "users"), scan_table(spark, root, "follow_log")
+    history = FO.follow_history(users, log)
+    standing = {(r.follower, r.followee) for r in history.where("ended_seq IS NULL").collect()}
+    assert standing == {(r.follower, r.followee) for r in follow_edges(FO.apply_follow_log(users, log)).collect()}
+    # Cutting the log into many short parts changes nothing.
+    assert normalized(map(tuple, FO.follow_history(users, log, span=7).collect())) == normalized(map(tuple, history.collect()))
+
+
+def test_periods_of_hand_made_commands(spark):
+    users = spark.createDataFrame([("ann", ["bob"], None), ("cy", None, None)], "username string, following array<string>, followers array<string>")
+    names = {"f": "follow", "u": "unfollow"}
+    log = spark.createDataFrame(
+        [(seq, names[op], actor, target, None) for seq, op, actor, target in [
+            (1, "f", "ann", "bob"), (2, "u", "ann", "bob"), (2, "u", "ann", "bob"), (3, "u", "ann", "bob"), (4, "f", "ann", "bob"), (5, "f", "ann", "bob"),
+            (6, "f", "gone", "lost"), (7, "f", "gone", "cy"), (8, "u", "gone", "cy"), (9, "u", "cy", "ann"), (10, "f", None, "ann")]],
+        "seq long, op string, actor string, target string, issued_at timestamp")
+    for span in (1, 3, 100):
+        rows = {(r.follower, r.followee, r.period, r.began_seq, r.ended_seq) for r in FO.follow_history(users, log, span).collect()}
+        assert rows == {("ann", "bob", 1, None, 2), ("ann", "bob", 2, 4, None), ("gone", "cy", 1, 7, 8)}

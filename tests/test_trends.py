@@ -25,6 +25,8 @@ CASES = [
     ("new_hashtags", trends.NEW_HASHTAGS_SQL),
     ("padded_top_hashtags", trends.PADDED_TOP_HASHTAGS_SQL),
     ("trending_periods", trends.TRENDING_PERIODS_SQL),
+    ("related_hashtags", trends.RELATED_HASHTAGS_SQL),
+    ("hashtag_spread", trends.HASHTAG_SPREAD_SQL),
 ]
 
 
