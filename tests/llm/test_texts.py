@@ -163,12 +163,8 @@ def test_repeated_lines_keep_the_first_of_each_group(spark):
     assert rest[5] == other[1] and rest[6] == "\n" + other[2] and rest[3] == "short\nshort" and rest[1] is None
 
 
-def test_near_copies_that_share_a_long_passage_are_found(spark):
-    rng = random.Random(12)
-    passage, texts = words(rng, 40), []
-    for _ in range(400):
-        own = words(rng, 12).split()
-        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:-1], 'zz'])}"]
+def repeated_by_all_pairs(texts):
+    """Ids of one-line texts that are linked to an earlier one, with every pair compared."""
     shingles = [{text[i:i + 10] for i in range(len(text) - 9)} for text in texts]
     links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
              if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
@@ -177,11 +173,32 @@ def test_near_copies_that_share_a_long_passage_are_found(spark):
     for a, b in links:
         a, b = sorted((find(a), find(b)))
         root[b] = a
-    want = {i + 1 for i in range(len(texts)) if find(i) != i}
+    return {i + 1 for i in range(len(texts)) if find(i) != i}
+
+
+def test_near_copies_that_share_a_long_passage_are_found(spark):
+    rng = random.Random(12)
+    passage, texts = words(rng, 40), []
+    for _ in range(400):
+        own = words(rng, 12).split()
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:-1], 'zz'])}"]
+    want = repeated_by_all_pairs(texts)
     got = set(by_id(line_dedup.repeated_lines(frame(spark, texts))))
     assert got <= want and len(got) >= 0.99 * len(want) and len(want) >= 300
 
 
+def test_near_copies_made_only_of_frequent_passages_are_found(spark):
+    rng = random.Random(14)
+    passages, texts = [words(rng, 8) for _ in range(24)], []
+    for _ in range(300):
+        own = sorted(rng.sample(range(24), 12))
+        other = sorted([*rng.sample(own, 11), rng.choice([i for i in range(24) if i not in own])])
+        texts += [" ".join(passages[i] for i in own), " ".join(passages[i] for i in other)]
+    got = set(by_id(line_dedup.repeated_lines(frame(spark, texts))))
+    want = repeated_by_all_pairs(texts)
+    assert got <= want and len(got) >= 0.97 * len(want) and len(want) >= 100
+
+
 def test_lines_that_differ_late_in_a_long_run_stay(spark):
     run = "".join(random.Random(13).choices("abcdefgh0123456789", k=200))
     texts = ["Invoicenumber20240017 was paid in full today", "Invoicenumber20240018 was paid in full today", run, run[:-1] + "z"]
