@@ -12,9 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.operators.ordering import top_k_within
+from flockstat.operators.ordering import number_rows, top_k_within
 from flockstat.session import new_workspace
 
+#: Edges of a task that walks two steps through the graph.
+TASK_EDGES = 100_000
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def following_entries(users: DataFrame) -> DataFrame:
     """One row per element of each ``following`` array: ``username, pos, followee``."""
@@ -165,6 +175,21 @@ def mutual_follows(users: DataFrame) -> DataFrame:
             .where(F.col("__up") & ~F.col("__down")).select("user_a", "user_b"))
 
 
+def numbered_accounts(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All stored accounts and the distinct edges between two different ones, either side recording them.
+
+    Accounts are ``username`` and ``id``, numbered in the order of their handles.  Edges are the ids ``follower`` and
+    ``followee``: a job that moves or counts edges many times then never moves their handles.
+    """
+    handles = users.where(F.col("username").isNotNull()).select("username").distinct()
+    accounts = _stored(number_rows(handles, [F.asc("username")], pos="id"), "accounts")
+    edges = follow_edges(users).where(F.col("follower") != F.col("followee")).select("follower", "followee")
+    for side in ("follower", "followee"):
+        ids = accounts.select(F.col("username").alias(side), F.col("id").alias("__id"))
+        edges = edges.join(ids, side).drop(side).withColumnRenamed("__id", side)
+    return accounts, _stored(edges, "account-edges")
+
+
 def account_edges(users: DataFrame) -> DataFrame:
     """Distinct ``(follower, followee)`` edges between two different stored accounts, either side recording them."""
     handles = users.where(F.col("username").isNotNull()).select("username").distinct()
@@ -178,15 +203,20 @@ def follow_suggestions(users: DataFrame, k: int = 10) -> DataFrame:
 
     ``shared`` counts the followed accounts that follow the suggestion.  Existing edges take
     part in the same aggregate as the two-step paths, which removes them without another join.
+    Tasks get a bounded number of edges, since each edge becomes many paths.
     """
-    edges = account_edges(users)
+    accounts, edges = numbered_accounts(users)
+    tasks = max(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-edges.count() // TASK_EDGES))
     onward = edges.select(F.col("follower").alias("followee"), F.col("followee").alias("suggestion"))
-    paths = edges.join(onward, "followee").where(F.col("follower") != F.col("suggestion"))
+    paths = (edges.repartition(tasks, "followee").join(onward.repartition(tasks, "followee").hint("merge"), "followee")
+             .where(F.col("follower") != F.col("suggestion")))
     known = edges.select("follower", F.col("followee").alias("suggestion"), F.lit(True).alias("known"))
-    counted = (paths.select("follower", "suggestion", F.lit(False).alias("known")).unionByName(known)
+    counted = (paths.select("follower", "suggestion", F.lit(False).alias("known")).unionByName(known).repartition(tasks, "follower")
                .groupBy("follower", "suggestion").agg(F.count(F.lit(1)).alias("shared"), F.max("known").alias("known")))
     best = top_k_within(counted.where(~F.col("known")), [F.desc("shared"), F.asc("suggestion")], ["follower"], k, pos="rank")
-    return best.select(F.col("follower").alias("username"), F.col("rank").cast("int").alias("rank"), "suggestion", "shared")
+    named = (best.join(accounts.select(F.col("id").alias("follower"), "username"), "follower")
+             .join(accounts.select(F.col("id").alias("suggestion"), F.col("username").alias("__name")), "suggestion"))
+    return named.select("username", F.col("rank").cast("int").alias("rank"), F.col("__name").alias("suggestion"), "shared")
 
 
 def account_influence(users: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:

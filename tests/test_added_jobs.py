@@ -57,6 +57,28 @@ def test_suggestions_count_shared_accounts_once(spark):
     assert rows == {("a", 1, "d", 2), ("a", 2, "e", 2)}
 
 
+def test_accounts_are_numbered_by_handle_and_edges_listed_once(spark):
+    users = spark.createDataFrame([("b", ["a", "a", "gone", "b"], ["c"]), ("c", None, []), ("a", [None], ["b"]), ("b", ["c"], None), (None, ["a"], ["b"])],
+                                  "username string, following array<string>, followers array<string>")
+    accounts, edges = graph.numbered_accounts(users)
+    assert {tuple(row) for row in accounts.select("username", "id").collect()} == {("a", 1), ("b", 2), ("c", 3)}
+    assert sorted(tuple(row) for row in edges.select("follower", "followee").collect()) == [(2, 1), (2, 3), (3, 2)]
+
+
+def test_suggestions_do_not_depend_on_how_many_edges_a_task_gets(spark, monkeypatch):
+    users = spark.createDataFrame([(f"u{i}", [f"u{i * j % 23}" for j in range(2, 6)], None) for i in range(23)],
+                                  "username string, following array<string>, followers array<string>")
+    monkeypatch.setattr(graph, "TASK_EDGES", 2)
+    follows = {(i, i * j % 23) for i in range(23) for j in range(2, 6)} - {(i, i) for i in range(23)}
+    shared = {}
+    for a, b in follows:
+        for c in (c for other, c in follows if other == b and c != a and (a, c) not in follows):
+            shared[a, c] = shared.get((a, c), 0) + 1
+    want = {(f"u{a}", rank, f"u{c}", n) for a in range(23) for rank, (n, _, c) in enumerate(
+        sorted(((n, f"u{c}", c) for (own, c), n in shared.items() if own == a), key=lambda found: (-found[0], found[1]))[:10], 1)}
+    assert {tuple(row) for row in graph.follow_suggestions(users).collect()} == want
+
+
 def test_influence_equals_the_dense_solution(spark):
     names = [f"u{i}" for i in range(40)]
     follows = {i: sorted({(i * 7 + 3) % 40, (i * i) % 11, 5} - {i}) if i % 4 else [] for i in range(40)}
