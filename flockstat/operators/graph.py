@@ -190,14 +190,6 @@ def numbered_accounts(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accounts, _stored(edges, "account-edges")
 
 
-def account_edges(users: DataFrame) -> DataFrame:
-    """Distinct ``(follower, followee)`` edges between two different stored accounts, either side recording them."""
-    handles = users.where(F.col("username").isNotNull()).select("username").distinct()
-    edges = follow_edges(users).where(F.col("follower") != F.col("followee")).select("follower", "followee")
-    return (edges.join(handles.withColumnRenamed("username", "follower"), "follower", "left_semi")
-            .join(handles.withColumnRenamed("username", "followee"), "followee", "left_semi").select("follower", "followee"))
-
-
 def follow_suggestions(users: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` accounts to follow per account: ``username, rank, suggestion, shared``.
 
@@ -226,31 +218,28 @@ def account_influence(users: DataFrame, damping: float = 0.85, tolerance: float
     the unscaled scores ``1 + damping * (shares of the followers)`` are solved and divided by
     their sum.  Each step passes on what the last one changed; once no account changes by more
     than ``tolerance``, no score is further off than that part of itself.  Every step is stored.
-    """
-    spark = users.sparkSession
-
-    def stored(df: DataFrame) -> DataFrame:
-        path = new_workspace(spark, "influence")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
 
-    edges = account_edges(users)
-    shares = edges.groupBy("follower").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    edges = stored(edges.join(shares, "follower"))
+    A step moves one row of numbers per account that follows others, and one number per edge at most.
+    """
+    accounts, edges = numbered_accounts(users)
+    followed = F.sort_array(F.collect_list("followee"))
+    lists = _stored(edges.groupBy(F.col("follower").alias("id")).agg(followed.alias("followed")), "followed")
 
     def passed_on(scores: DataFrame, change: str) -> DataFrame:
-        flow = edges.join(scores.select(F.col("username").alias("follower"), F.col(change).alias("__change")), "follower")
-        return flow.groupBy(F.col("followee").alias("username")).agg(F.sum(F.col("share") * F.col("__change")).alias("__passed"))
+        share = F.lit(damping) / F.size("followed") * F.col(change)
+        flow = lists.join(scores.select("id", change), "id").select(share.alias("__share"), F.explode("followed").alias("id"))
+        return flow.groupBy("id").agg(F.sum("__share").alias("__passed"))
 
     start = 1 / (1 - damping)
-    scores = stored(users.where(F.col("username").isNotNull()).select("username").distinct().withColumn("score", F.lit(start)))
+    scores = accounts.select("id", F.lit(start).alias("score"))
     received = F.coalesce("__passed", F.lit(0.0))
     change = (F.lit(1 - start) + received).alias("change")
-    scores = stored(scores.join(passed_on(scores, "score"), "username", "left").select("username", "score", change))
+    scores = _stored(scores.join(passed_on(scores, "score"), "id", "left").select("id", "score", change), "influence")
     while (scores.agg(F.max(F.abs("change"))).first()[0] or 0) > tolerance:
-        scores = stored(scores.join(passed_on(scores, "change"), "username", "left").select(
-            "username", (F.col("score") + F.col("change")).alias("score"), received.alias("change")))
-    return scores.select("username", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+        scores = _stored(scores.join(passed_on(scores, "change"), "id", "left").select(
+            "id", (F.col("score") + F.col("change")).alias("score"), received.alias("change")), "influence")
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.join(accounts, "id").select("username", (F.col("score") / total).alias("score"))
 
 
 def repair_follow_lists(users: DataFrame) -> DataFrame:
