@@ -17,6 +17,7 @@ shared file system a cluster uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,11 @@ class TableStore:
         return path
 
 
-def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Put ``text`` in the file ``path`` in one step: readers find the old text or the new one."""
+def text_file_replacer(spark: SparkSession, path: str) -> Callable[[str], None]:
+    """A function that puts a text in the file ``path`` in one step: readers find the old text or the new one.
+
+    The file system is looked up once, so replacing the file very often stays cheap.
+    """
     context = spark.sparkContext
     hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
     target, beside = hadoop.Path(path), hadoop.Path(path + ".next")
@@ -135,16 +139,28 @@ def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
         local = Path(target.toUri().getPath())
         local.parent.mkdir(parents=True, exist_ok=True)
         new = local.with_name(local.name + ".next")
-        new.write_text(text, encoding="utf-8", newline="")
-        new.replace(local)
-        return
-    stream = files.create(beside, True)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    rename = getattr(hadoop, "Options$Rename")
-    options = context._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(beside, target, options)
+
+        def replace_local(text: str) -> None:
+            new.write_text(text, encoding="utf-8", newline="")
+            new.replace(local)
+
+        return replace_local
+    options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    names = hadoop.FileContext.getFileContext(files.getUri(), conf)
+
+    def replace(text: str) -> None:
+        stream = files.create(beside, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        names.rename(beside, target, options)
+
+    return replace
+
+
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in the file ``path`` in one step."""
+    text_file_replacer(spark, path)(text)
 
 
 def _segment_field():

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flockstat.operators import hashtags as H
 from flockstat.operators import slides as S
 from flockstat.sources.parts import PartTable
-from flockstat.sources.store import TableStore, replace_text_file
+from flockstat.sources.store import TableStore, text_file_replacer
 from flockstat.streaming.revisions import SliceLog, Slides
 
 TOP = "window_end timestamp, rank int, tag string, n long"
@@ -41,11 +41,12 @@ def _publish(reports: DataFrame, ends: Iterable[int], latest: bool, slides: Slid
     spark = reports.sparkSession
     wanted = spark.createDataFrame([(end,) for end in sorted(ends)], "end long")
     own = reports.join(F.broadcast(wanted), slides.end() == F.col("end")).select("window_end", "report")
+    replace = text_file_replacer(spark, report_file) if report_file is not None and latest else None
     for row in own.orderBy("window_end").toLocalIterator():
         if console:
             print(row.report)
-        if report_file is not None and latest:
-            replace_text_file(spark, report_file, row.report + "\n")
+        if replace is not None:
+            replace(row.report + "\n")
 
 
 class Trends:

@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flockstat import schemas
 from flockstat.operators import hashtags as H
 from flockstat.operators import follows, slides
 from flockstat.sources import parts
-from flockstat.sources.store import TableStore, replace_text_file
+from flockstat.sources.store import TableStore, replace_text_file, text_file_replacer
 from flockstat.sources.topic import MessageSink, read_topic_stream
 from flockstat.streaming import follows as follow_stream
 from flockstat.streaming import home_feed, posting, revisions, trending
@@ -143,6 +144,14 @@ def test_text_files_are_replaced(spark, tmp_path):
         assert path.read_bytes() == text.encode() and [file.name for file in path.parent.iterdir()] == ["report.txt"]
 
 
+def test_parts_get_few_files_and_reports_one_lookup(spark, tmp_path, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(trending, "text_file_replacer", lambda *args: lookups.append(args) or text_file_replacer(*args))
+    tags = spark.range(2000).select(F.timestamp_seconds(F.lit(1_711_900_000) + F.col("id") * 5).alias("arrival_ts"), F.concat(F.lit("#"), F.col("id") % 97).alias("tag"))
+    trending.Trends(spark, str(tmp_path)).update(tags.repartition(8), 0, str(tmp_path / "report.txt"))
+    assert len(lookups) == 1 and (tmp_path / "report.txt").read_text().startswith("\nTop 10")
+
+
 @pytest.mark.parametrize("broken", ["add", "replace"])
 def test_follow_updates_rewrite_only_what_changes(spark, tmp_path, monkeypatch, broken):
     monkeypatch.setattr(parts, "MOST_DELTAS", 1)
