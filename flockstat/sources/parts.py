@@ -16,6 +16,16 @@ from flockstat.sources.store import TableStore
 #: Deltas of a part that are combined.
 MOST_DELTAS = 32
 
+#: Most files of a part whose rows are ``gathered``.
+FILES = 2
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of each ``part`` in a few tasks: otherwise every task would write a file of its own to every part."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in rows.columns if c != "part"]
+    return rows.repartition(tasks, "part", F.pmod(F.xxhash64(*others), F.lit(FILES)))
+
 
 def _write(rows: DataFrame, path: str, *keys: str) -> None:
     """Write ``rows`` in place of the folders of their ``keys``."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flockstat.operators import hashtags as H
 from flockstat.operators.durations import duration_us
-from flockstat.sources.parts import PartLog
+from flockstat.sources.parts import PartLog, gathered
 
 #: Span of a part.
 PART_US = 3_600_000_000
@@ -60,7 +60,7 @@ class SliceLog:
         try:
             slices = sorted(row.slice for row in own.select("slice").distinct().collect())
             if slices:
-                self.log.add(own.withColumn("part", self.slides.part("slice")), self.slides.parts_of(slices), batch_id)
+                self.log.add(gathered(own.withColumn("part", self.slides.part("slice"))), self.slides.parts_of(slices), batch_id)
         finally:
             own.unpersist()
         return slices

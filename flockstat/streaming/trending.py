@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flockstat.operators import hashtags as H
 from flockstat.operators import slides as S
-from flockstat.sources.parts import PartTable
+from flockstat.sources.parts import PartTable, gathered
 from flockstat.sources.store import TableStore, text_file_replacer
 from flockstat.streaming.revisions import SliceLog, Slides
 
@@ -63,7 +63,7 @@ class Trends:
         if not ends:
             return
         parts = self.slides.parts_of(ends)
-        self.table.replace(H.top_hashtags(self.log.window_counts(parts), self.k, by=["part", "window_end"]))
+        self.table.replace(gathered(H.top_hashtags(self.log.window_counts(parts), self.k, by=["part", "window_end"])))
         reports = H.render_trend_report(self.table.read(parts))
         _publish(reports, ends, max(ends) == self.log.last_end(), self.slides, report_file, console)
 

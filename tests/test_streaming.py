@@ -149,6 +149,9 @@ def test_parts_get_few_files_and_reports_one_lookup(spark, tmp_path, monkeypatch
     monkeypatch.setattr(trending, "text_file_replacer", lambda *args: lookups.append(args) or text_file_replacer(*args))
     tags = spark.range(2000).select(F.timestamp_seconds(F.lit(1_711_900_000) + F.col("id") * 5).alias("arrival_ts"), F.concat(F.lit("#"), F.col("id") % 97).alias("tag"))
     trending.Trends(spark, str(tmp_path)).update(tags.repartition(8), 0, str(tmp_path / "report.txt"))
+    for kind in ("slices", "top"):
+        folders = [file.parent for file in (tmp_path / kind).rglob("*.parquet")]
+        assert folders and max(map(folders.count, folders)) <= parts.FILES
     assert len(lookups) == 1 and (tmp_path / "report.txt").read_text().startswith("\nTop 10")
 
 
