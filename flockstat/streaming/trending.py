@@ -99,7 +99,7 @@ def start_window_counts(messages: DataFrame, folder: str, checkpoint: str, windo
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = slides.parts_of(slides.ends_over(log.record(_tags(batch), batch_id)))
         if parts:
-            table.replace(log.window_counts(parts))
+            table.replace(gathered(log.window_counts(parts)))
 
     return _start(messages, handle, checkpoint, trigger)
 
