@@ -146,7 +146,7 @@ class SlideReports:
         parts = slides.parts_of(fresh if changed is None else fresh | set(range(changed + 1, last + 1)))
         ends = S.slide_ends(seen).where(slides.part("end").isin(sorted(parts)))
         reports = H.render_trend_report(S.pad(ends, self.log.window_counts(parts), slides.slide, self.k))
-        self.table.replace(reports.withColumn("part", slides.part(slides.end())))
+        self.table.replace(gathered(reports.withColumn("part", slides.part(slides.end()))))
         _publish(self.table.read(parts), fresh, max(fresh) == last, slides, report_file, console)
 
 
