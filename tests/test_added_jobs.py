@@ -1,6 +1,7 @@
 """Small hand-written cases of the newer trend, graph and timeline operators."""
 
 import datetime as dt
+import re
 
 import numpy as np
 
@@ -41,6 +42,15 @@ def test_personal_trends_cover_exactly_the_day_before(spark):
     assert [tuple(row) for row in rows] == [(1, "v", 1, "#x", 2), (1, "v", 2, "#y", 1)]
 
 
+def test_personal_trends_move_no_row_per_request_and_tag(spark):
+    users = spark.createDataFrame([("v", ["a"])], "username string, following array<string>")
+    tweets = spark.createDataFrame([("a", "#x", "2024-03-01T12:00:00Z")], "username string, text string, created_at string")
+    requests = spark.createDataFrame([(1, "v", _at("2024-03-02 12:00:00"))], "request_id long, viewer string, requested_at timestamp")
+    plan = timelines.personal_trends(requests, users, tweets)._jdf.queryExecution().executedPlan().toString()
+    moved = [keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan) if "request_id" in keys]
+    assert moved and not any("tag" in keys for keys in moved)
+
+
 def test_author_reach_counts_each_viewer_once(spark):
     users = spark.createDataFrame([("v", ["a", "a"]), ("v", ["a"]), ("w", ["a", "w"])], "username string, following array<string>")
     tweets = spark.createDataFrame([("a",), ("a",), ("w",), ("A",), (None,)], "username string")
