@@ -199,6 +199,25 @@ def test_near_copies_made_only_of_frequent_passages_are_found(spark):
     assert got <= want and len(got) >= 0.97 * len(want) and len(want) >= 100
 
 
+def test_similar_lines_of_crowded_bands_always_meet(spark):
+    """Made-up lines whose own words are symbols, where sketches take many more shingles than in the passage they share."""
+    rng = random.Random(15)
+    long_words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(n))
+    passage, lines = long_words(24), []
+    for _ in range(40):
+        near = long_words(4)
+        lines += [f"{passage} {near} {''.join(rng.choices('-+=~^', k=17))}" for _ in range(2)]
+    shingles = [{line[i:i + 10] for i in range(len(line) - 9)} for line in lines]
+    want = {(a, b) for a, b in itertools.combinations(range(len(lines)), 2)
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])}
+    table = spark.createDataFrame([(i, line, len(own)) for i, (line, own) in enumerate(zip(lines, shingles))], "node long, line string, size int")
+    groups = {}
+    for row in line_dedup._rare_groups(table, 0.8).collect():
+        groups.setdefault(row.shingle, set()).add(row.node)
+    met = {pair for nodes in groups.values() for pair in itertools.combinations(sorted(nodes), 2)}
+    assert len(want) == 40 and want <= met
+
+
 def test_lines_that_differ_late_in_a_long_run_stay(spark):
     run = "".join(random.Random(13).choices("abcdefgh0123456789", k=200))
     texts = ["Invoicenumber20240017 was paid in full today", "Invoicenumber20240018 was paid in full today", run, run[:-1] + "z"]
